@@ -53,11 +53,14 @@ def scan_results_tolerant(spark: SparkSession, path: str) -> DataFrame:
     """Result rows read leniently: corrupt files are skipped, a missing location is empty.
 
     Files that cannot be decoded are dropped by ``ignoreCorruptFiles``; which
-    deliveries that affected is reported by :func:`unreadable_deliveries`.
+    deliveries that affected is reported by :func:`unreadable_deliveries`. The
+    declared schema is applied on read (names match case-insensitively), so a
+    corrupt file can never be the one the schema is inferred from.
     """
     if not path_exists(spark, path):
         return schemas.empty_frame(spark, schemas.SESSION_RESULTS)
     raw = (spark.read
+           .schema(schemas.SESSION_RESULTS)
            .option("ignoreCorruptFiles", "true")
            .option("ignoreMissingFiles", "true")
            .parquet(path))
@@ -107,3 +110,17 @@ class RacingTables:
     def enriched_laps(self) -> DataFrame:
         """Current lap rows with their round's event attributes."""
         return enrich_laps(self.session_laps, self.race_sessions)
+
+
+# DuckDB statements stating what the scans return over the landed tables.
+SCAN_RESULTS_SQL = """
+SELECT * REPLACE (
+  CASE WHEN NOT isnan(position) THEN position END AS position,
+  CASE WHEN NOT isnan(gridposition) THEN gridposition END AS gridposition,
+  CASE WHEN NOT isnan(points) THEN points END AS points)
+FROM session_results
+"""
+
+SCAN_LAPS_SQL = """
+SELECT * REPLACE (CASE WHEN NOT isnan(position) THEN position END AS position) FROM session_laps
+"""
