@@ -60,9 +60,9 @@ def enrich_laps(session_laps: DataFrame, race_sessions: DataFrame) -> DataFrame:
 ENRICHED_RESULTS_SQL = """
 WITH res AS (
   SELECT * REPLACE (
-    CASE WHEN NOT isnan(position) THEN position END AS position,
-    CASE WHEN NOT isnan(gridposition) THEN gridposition END AS gridposition,
-    CASE WHEN NOT isnan(points) THEN points END AS points)
+    CASE WHEN lower(CAST(position AS VARCHAR)) NOT IN ('nan', '-nan') THEN position END AS position,
+    CASE WHEN lower(CAST(gridposition AS VARCHAR)) NOT IN ('nan', '-nan') THEN gridposition END AS gridposition,
+    CASE WHEN lower(CAST(points AS VARCHAR)) NOT IN ('nan', '-nan') THEN points END AS points)
   FROM session_results
 ), cur AS (
   SELECT series, season, roundnumber, mode_code,
@@ -86,7 +86,7 @@ JOIN sched s ON r.series = s.series AND r.season = s.season AND r.roundnumber =
 # DuckDB statement for enrich_laps over the landed tables.
 ENRICHED_LAPS_SQL = """
 WITH lap AS (
-  SELECT * REPLACE (CASE WHEN NOT isnan(position) THEN position END AS position)
+  SELECT * REPLACE (CASE WHEN lower(CAST(position AS VARCHAR)) NOT IN ('nan', '-nan') THEN position END AS position)
   FROM session_laps
 ), cur AS (
   SELECT series, season, roundnumber, mode_code,

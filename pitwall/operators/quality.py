@@ -185,9 +185,9 @@ def reconcile_laps_results(enriched_results: DataFrame, enriched_laps: DataFrame
 # DuckDB statements over the landed tables stating what the checks return.
 _NAN_FREE_RESULTS = """
   SELECT * REPLACE (
-    CASE WHEN NOT isnan(position) THEN position END AS position,
-    CASE WHEN NOT isnan(gridposition) THEN gridposition END AS gridposition,
-    CASE WHEN NOT isnan(points) THEN points END AS points)
+    CASE WHEN lower(CAST(position AS VARCHAR)) NOT IN ('nan', '-nan') THEN position END AS position,
+    CASE WHEN lower(CAST(gridposition AS VARCHAR)) NOT IN ('nan', '-nan') THEN gridposition END AS gridposition,
+    CASE WHEN lower(CAST(points AS VARCHAR)) NOT IN ('nan', '-nan') THEN points END AS points)
   FROM session_results"""
 
 LATEST_DELIVERIES_SQL = """
@@ -263,7 +263,9 @@ WITH g AS (
   SELECT DISTINCT series, season, roundnumber, mode_code FROM race_sessions
 ), f AS (
   SELECT delivery_id, driverid, 'nan' AS reason, series, season, roundnumber, mode_code, copies AS n
-  FROM g WHERE isnan(position) OR isnan(gridposition) OR isnan(points)
+  FROM g WHERE lower(CAST(position AS VARCHAR)) IN ('nan', '-nan')
+     OR lower(CAST(gridposition AS VARCHAR)) IN ('nan', '-nan')
+     OR lower(CAST(points AS VARCHAR)) IN ('nan', '-nan')
   UNION ALL
   SELECT delivery_id, driverid, 'repeat', series, season, roundnumber, mode_code, copies - 1
   FROM g WHERE copies > 1

@@ -115,12 +115,12 @@ class RacingTables:
 # DuckDB statements stating what the scans return over the landed tables.
 SCAN_RESULTS_SQL = """
 SELECT * REPLACE (
-  CASE WHEN NOT isnan(position) THEN position END AS position,
-  CASE WHEN NOT isnan(gridposition) THEN gridposition END AS gridposition,
-  CASE WHEN NOT isnan(points) THEN points END AS points)
+  CASE WHEN lower(CAST(position AS VARCHAR)) NOT IN ('nan', '-nan') THEN position END AS position,
+  CASE WHEN lower(CAST(gridposition AS VARCHAR)) NOT IN ('nan', '-nan') THEN gridposition END AS gridposition,
+  CASE WHEN lower(CAST(points AS VARCHAR)) NOT IN ('nan', '-nan') THEN points END AS points)
 FROM session_results
 """
 
 SCAN_LAPS_SQL = """
-SELECT * REPLACE (CASE WHEN NOT isnan(position) THEN position END AS position) FROM session_laps
+SELECT * REPLACE (CASE WHEN lower(CAST(position AS VARCHAR)) NOT IN ('nan', '-nan') THEN position END AS position) FROM session_laps
 """

@@ -25,8 +25,8 @@ def _norm_value(v):
         return None
     if isinstance(v, float):
         if math.isnan(v):
-            return None
-        return round(v, 9) + 0.0
+            return "NaN"
+        return v + 0.0
     if isinstance(v, pd.Timestamp):
         if v is pd.NaT:
             return None
@@ -45,13 +45,28 @@ def _norm_value(v):
 def _rows(pdf: pd.DataFrame) -> list[tuple]:
     out = []
     for rec in pdf.itertuples(index=False, name=None):
-        out.append(tuple(_norm_value(None if (not isinstance(v, (list, tuple)) and pd.isna(v)) else v)
-                         for v in rec))
+        out.append(tuple(_norm_value(v) for v in rec))
     return out
 
 
 def _sort_key(row):
-    return tuple((v is None, str(type(v)), v if v is not None else 0) for v in row)
+    def part(v):
+        if isinstance(v, float):
+            v = round(v, 6)
+        return (v is None, str(type(v)), v if v is not None else 0)
+    return tuple(part(v) for v in row)
+
+
+def _same_row(a: tuple, b: tuple) -> bool:
+    if len(a) != len(b):
+        return False
+    for x, y in zip(a, b):
+        if isinstance(x, float) and isinstance(y, float):
+            if not math.isclose(x, y, rel_tol=1e-9, abs_tol=1e-9):
+                return False
+        elif x != y:
+            return False
+    return True
 
 
 def spark_rows(df) -> tuple[list[str], list[tuple]]:
@@ -76,5 +91,5 @@ def assert_same(df, con, sql: str, check_columns: bool = True) -> int:
     d_sorted = sorted(d_rows, key=_sort_key)
     assert len(s_sorted) == len(d_sorted), f"row counts differ: spark {len(s_sorted)} duck {len(d_sorted)}"
     for a, b in zip(s_sorted, d_sorted):
-        assert a == b, f"first differing row:\n spark {a}\n duck  {b}"
+        assert _same_row(a, b), f"first differing row:\n spark {a}\n duck  {b}"
     return len(s_sorted)
