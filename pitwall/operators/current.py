@@ -19,9 +19,12 @@ from pyspark.sql import functions as F
 from pitwall.schemas import SESSION_KEY
 
 
-def latest_schedule(race_sessions: DataFrame) -> DataFrame:
-    """One row per session key: the schedule version with the largest ``published_at``."""
-    others = [c for c in race_sessions.columns if c not in SESSION_KEY]
+def latest_schedule(race_sessions: DataFrame, columns: list[str] | None = None) -> DataFrame:
+    """One row per session key: the schedule version with the largest ``published_at``.
+
+    ``columns`` limits the carried attributes, so the scan reads only those.
+    """
+    others = [c for c in (columns or race_sessions.columns) if c not in SESSION_KEY]
     return (race_sessions
             .groupBy(*SESSION_KEY)
             .agg(F.max_by(F.struct(*others), F.col("published_at")).alias("v"))
@@ -29,8 +32,15 @@ def latest_schedule(race_sessions: DataFrame) -> DataFrame:
 
 
 def current_deliveries(rows: DataFrame) -> DataFrame:
-    """Per session key, the latest delivery present in ``rows``: key, delivery_id, landed_at."""
-    latest = (rows
+    """Per session key, the latest delivery present in ``rows``: key, delivery_id, landed_at.
+
+    Rows are first reduced to one per delivery with a hash aggregate on
+    primitive columns; the ordering on (landed_at, delivery_id) then runs on
+    that table of deliveries only.
+    """
+    per_delivery = (rows.groupBy(*SESSION_KEY, "delivery_id")
+                    .agg(F.max("landed_at").alias("landed_at")))
+    latest = (per_delivery
               .groupBy(*SESSION_KEY)
               .agg(F.max(F.struct("landed_at", "delivery_id")).alias("cur")))
     return latest.select(*SESSION_KEY, F.col("cur.delivery_id").alias("delivery_id"),

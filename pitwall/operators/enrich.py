@@ -19,7 +19,9 @@ from pitwall.schemas import LAP_ENRICHMENT, RESULT_ENRICHMENT, SESSION_KEY
 
 def join_schedule_to_results(results: DataFrame, race_sessions: DataFrame) -> DataFrame:
     """Append the schedule columns to result rows that are already current."""
-    schedule = latest_schedule(race_sessions).select(
+    schedule = latest_schedule(race_sessions, [
+        "session_name", "session_ts", "officialeventname", "eventname", "country", "location",
+        "published_at"]).select(
         *SESSION_KEY,
         F.col("session_name").alias("mode"),
         F.col("session_ts").alias("date"),
@@ -38,7 +40,8 @@ def enrich_results(session_results: DataFrame, race_sessions: DataFrame) -> Data
 
 def join_schedule_to_laps(laps: DataFrame, race_sessions: DataFrame) -> DataFrame:
     """Append the round's event columns to lap rows that are already current."""
-    schedule = latest_schedule(race_sessions).select(
+    schedule = latest_schedule(race_sessions, [
+        "event_date", "eventname", "location", "country", "published_at"]).select(
         *SESSION_KEY,
         F.col("event_date"),
         F.col("eventname").alias("event_name"),

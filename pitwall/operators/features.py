@@ -41,6 +41,14 @@ class Feature:
     value: str | None = None
     decimals: int = 0
 
+    def partial_names(self) -> list[str]:
+        """Names of the partials, in the order :meth:`partials` returns them."""
+        if self.kind in (COUNT, YEARS):
+            return [f"{self.name}__n"]
+        if self.kind == SUM:
+            return [f"{self.name}__s"]
+        return [f"{self.name}__s2", f"{self.name}__n"]
+
     def partials(self) -> list[tuple[str, Column]]:
         """Name and per-row contribution of each partial; partials combine by ``sum``."""
         cond = None if self.condition is None else F.expr(self.condition)
@@ -137,8 +145,8 @@ def row_partials(features: list[Feature] = FEATURES) -> list[Column]:
 
 
 def partial_names(features: list[Feature] = FEATURES) -> list[str]:
-    names = [name for f in features if f.kind != YEARS for name, _ in f.partials()]
-    names += [f"{f.name}__n" for f in features if f.kind == YEARS]
+    names = [name for f in features if f.kind != YEARS for name in f.partial_names()]
+    names += [name for f in features if f.kind == YEARS for name in f.partial_names()]
     return names
 
 

@@ -21,6 +21,8 @@ DEFAULT_CONF = {
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.ui.enabled": "false",
+    # skip capturing a Python call site for every Column built (faster planning)
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 

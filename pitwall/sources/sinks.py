@@ -28,9 +28,16 @@ SNAPSHOT_SCHEMA = T.StructType(
 
 
 def write_partitions(df: DataFrame, path: str, partition_cols: list[str],
-                     sort_cols: list[str] | None = None) -> None:
-    """Replace the partitions present in ``df`` under ``path``; others stay untouched."""
-    out = df.repartition(*partition_cols)
+                     sort_cols: list[str] | None = None, tasks: int | None = None) -> None:
+    """Replace the partitions present in ``df`` under ``path``; others stay untouched.
+
+    Rows are hash-clustered by the partition columns into ``tasks`` writers
+    (default: ``spark.sql.shuffle.partitions``). The count is given explicitly
+    so that adaptive execution keeps every writer instead of coalescing many
+    small partitions into a few serial writers.
+    """
+    n = tasks or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    out = df.repartition(n, *partition_cols)
     if sort_cols:
         out = out.sortWithinPartitions(*partition_cols, *sort_cols)
     (out.write.mode("overwrite")

@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from pitwall.operators.current import current_deliveries, current_rows, latest_schedule
+from pitwall.operators.current import current_deliveries, current_rows
 from pitwall.operators.enrich import join_schedule_to_results, with_enriched
 from pitwall.operators.laps import is_clean
 from pitwall.operators.quality import COMPARED
@@ -37,7 +37,7 @@ def _version():
 
 
 def _scheduled(race_sessions: DataFrame) -> DataFrame:
-    return latest_schedule(race_sessions).select(*SESSION_KEY)
+    return race_sessions.select(*SESSION_KEY).distinct()
 
 
 # --------------------------------------------------------------------------- bronze
