@@ -273,5 +273,12 @@ FROM deliveries
 COLLECT_LAPS_SQL = ("WITH enriched AS (" + ENRICHED_LAPS_SQL + ")\n"
                     + collect_sql("season BETWEEN 2021 AND 2025"))
 
+
+
+def refresh_season_sql(season: int) -> str:
+    """DuckDB statement for one refresh cycle of ``season`` on an empty bronze."""
+    return with_enriched(collect_sql(f"season = {season}"))
+
+
 # DuckDB statement for refresh_current_season with season 2026 on an empty bronze.
-REFRESH_CURRENT_SEASON_SQL = with_enriched(collect_sql("season = 2026"))
+REFRESH_CURRENT_SEASON_SQL = refresh_season_sql(2026)

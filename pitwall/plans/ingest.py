@@ -168,6 +168,14 @@ def collect_laps(spark: SparkSession, base_dir: str, laps_path: str | None = Non
     return collect_laps_report(spark, base_dir, laps_path, seasons, season_range, modes).laps
 
 
+def collect_laps_saved(spark: SparkSession, base_dir: str, laps_path: str | None = None,
+                       seasons: Sequence[int] | None = None,
+                       season_range: tuple[int, int] | None = None,
+                       modes: Sequence[str] = sessions.DEFAULT_MODES) -> DataFrame:
+    """Per requested session of a lap collection: rows written and whether its laps were saved."""
+    return collect_laps_report(spark, base_dir, laps_path, seasons, season_range, modes).saved
+
+
 @dataclass
 class LapCollection:
     laps: DataFrame
@@ -266,14 +274,6 @@ def publish_bronze(spark: SparkSession, base_dir: str, bronze_path: str | None =
                            bronze_path).bronze
 
 
-def current_season(race_sessions: DataFrame, today: datetime.date | None = None) -> int:
-    """This calendar year if it is scheduled, else the latest scheduled season before it."""
-    year = (today or datetime.date.today()).year
-    row = (race_sessions.filter(F.col("season") <= year)
-           .agg(F.max("season").alias("s")).first())
-    return year if row is None or row["s"] is None else int(row["s"])
-
-
 @dataclass
 class Refresh:
     bronze: DataFrame
@@ -285,7 +285,7 @@ def refresh_season(spark: SparkSession, base_dir: str, bronze_path: str,
                    season: int | None = None) -> Refresh:
     """One refresh cycle: collect season Y's races and sprints and replace those sessions in bronze."""
     t = RacingTables(spark, base_dir)
-    year = current_season(t.race_sessions) if season is None else season
+    year = datetime.date.today().year if season is None else season
     rows = _collected(t.enriched_results, [year], None, sessions.DEFAULT_MODES)
     sinks.write_session_results(rows, bronze_path)
     grid = sessions.session_grid(t.race_sessions, [year], None, sessions.DEFAULT_MODES)
@@ -296,6 +296,6 @@ def refresh_season(spark: SparkSession, base_dir: str, bronze_path: str,
 
 def refresh_current_season(spark: SparkSession, base_dir: str, bronze_path: str | None = None,
                            season: int | None = None) -> DataFrame:
-    """Bronze after one refresh cycle of the current season (races, then sprints)."""
+    """Bronze after one refresh cycle of season ``season`` (default: this calendar year)."""
     bronze_path = bronze_path or scratch_path(spark, "bronze_driver_results")
     return refresh_season(spark, base_dir, bronze_path, season).bronze
