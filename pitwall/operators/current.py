@@ -6,9 +6,9 @@ the latest schedule version (largest ``published_at``) are the true ones.
 
 Both choices are made with a narrow aggregate over the key columns only
 (partial aggregation, so the shuffle carries one row per session and map task)
-followed by a semi-join back to the wide rows. The per-session table is small,
-so the adaptive planner turns the join into a size-checked broadcast and the
-wide table is scanned without a shuffle.
+followed by a join back to the wide rows. The per-session table is small; it
+is materialised once, counted, and broadcast when within bounds, so the wide
+table is filtered where it is scanned, without a shuffle.
 """
 
 from __future__ import annotations
@@ -16,6 +16,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pitwall.functions.joins import bounded_broadcast
 from pitwall.schemas import SESSION_KEY
 
 
@@ -48,6 +49,10 @@ def current_deliveries(rows: DataFrame) -> DataFrame:
 
 
 def current_rows(rows: DataFrame) -> DataFrame:
-    """The rows of each session's latest delivery, exact repeats kept."""
-    latest = current_deliveries(rows).select(*SESSION_KEY, "delivery_id")
+    """The rows of each session's latest delivery, exact repeats kept.
+
+    The table of latest deliveries (one row per session) is broadcast after a
+    check of its size, so the wide rows are filtered where they are read.
+    """
+    latest = bounded_broadcast(current_deliveries(rows).select(*SESSION_KEY, "delivery_id"))
     return rows.join(latest, [*SESSION_KEY, "delivery_id"], "left_semi").select(*rows.columns)

@@ -13,49 +13,82 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pitwall.functions.timeutil import utc_year
-from pitwall.operators.current import current_rows, latest_schedule
+from pitwall.functions.joins import bounded_broadcast
+from pitwall.operators.current import current_deliveries, latest_schedule
 from pitwall.schemas import LAP_ENRICHMENT, RESULT_ENRICHMENT, SESSION_KEY
 
 
-def join_schedule_to_results(results: DataFrame, race_sessions: DataFrame) -> DataFrame:
-    """Append the schedule columns to result rows that are already current."""
-    schedule = latest_schedule(race_sessions, [
-        "session_name", "session_ts", "officialeventname", "eventname", "country", "location",
-        "published_at"]).select(
+_RESULT_SCHEDULE = ["session_name", "session_ts", "officialeventname", "eventname", "country",
+                    "location", "published_at"]
+_LAP_SCHEDULE = ["event_date", "eventname", "location", "country", "published_at"]
+
+
+def _result_schedule(race_sessions: DataFrame) -> DataFrame:
+    return latest_schedule(race_sessions, _RESULT_SCHEDULE).select(
         *SESSION_KEY,
         F.col("session_name").alias("mode"),
         F.col("session_ts").alias("date"),
         "officialeventname", "eventname", "country", "location")
-    added = {f.name for f in RESULT_ENRICHMENT.fields}
-    base = [F.col(c) for c in results.columns if c not in added]
-    return (results.join(schedule, SESSION_KEY, "inner")
-            .select(*base, "mode", utc_year("date").alias("year"), "date",
-                    "officialeventname", "eventname", "country", "location"))
-
-
-def enrich_results(session_results: DataFrame, race_sessions: DataFrame) -> DataFrame:
-    """Current result rows with session name, date, year and event attributes."""
-    return join_schedule_to_results(current_rows(session_results), race_sessions)
 
 
-def join_schedule_to_laps(laps: DataFrame, race_sessions: DataFrame) -> DataFrame:
-    """Append the round's event columns to lap rows that are already current."""
-    schedule = latest_schedule(race_sessions, [
-        "event_date", "eventname", "location", "country", "published_at"]).select(
+def _lap_schedule(race_sessions: DataFrame) -> DataFrame:
+    return latest_schedule(race_sessions, _LAP_SCHEDULE).select(
         *SESSION_KEY,
         F.col("event_date"),
         F.col("eventname").alias("event_name"),
         F.col("location").alias("event_location"),
         F.col("country").alias("event_country"))
+
+
+def _result_columns(results: DataFrame) -> list:
+    added = {f.name for f in RESULT_ENRICHMENT.fields}
+    base = [F.col(c) for c in results.columns if c not in added]
+    return [*base, "mode", utc_year("date").alias("year"), "date",
+            "officialeventname", "eventname", "country", "location"]
+
+
+def _lap_columns(laps: DataFrame) -> list:
     added = {f.name for f in LAP_ENRICHMENT.fields}
     base = [F.col(c) for c in laps.columns if c not in added]
-    return (laps.join(schedule, SESSION_KEY, "inner")
-            .select(*base, "event_date", "event_name", "event_location", "event_country"))
+    return [*base, "event_date", "event_name", "event_location", "event_country"]
+
+
+def join_schedule_to_results(results: DataFrame, race_sessions: DataFrame) -> DataFrame:
+    """Append the schedule columns to result rows that are already current."""
+    schedule = bounded_broadcast(_result_schedule(race_sessions))
+    return results.join(schedule, SESSION_KEY, "inner").select(*_result_columns(results))
+
+
+def _current_versions(rows: DataFrame, schedule: DataFrame) -> DataFrame:
+    """Per scheduled session: its latest delivery and schedule attributes (size-checked broadcast)."""
+    latest = current_deliveries(rows).select(*SESSION_KEY, "delivery_id")
+    return bounded_broadcast(latest.join(schedule, SESSION_KEY, "inner"))
+
+
+def enrich_results(session_results: DataFrame, race_sessions: DataFrame) -> DataFrame:
+    """Current result rows with session name, date, year and event attributes.
+
+    One join does both steps: the table of each scheduled session's latest
+    delivery and schedule attributes is built from narrow aggregates and
+    broadcast after a size check, so the result rows are filtered and
+    enriched where they are scanned.
+    """
+    versions = _current_versions(session_results, _result_schedule(race_sessions))
+    return (session_results.join(versions, [*SESSION_KEY, "delivery_id"], "inner")
+            .select(*_result_columns(session_results)))
+
+
+def join_schedule_to_laps(laps: DataFrame, race_sessions: DataFrame) -> DataFrame:
+    """Append the round's event columns to lap rows that are already current."""
+    schedule = bounded_broadcast(_lap_schedule(race_sessions))
+    return laps.join(schedule, SESSION_KEY, "inner").select(*_lap_columns(laps))
 
 
 def enrich_laps(session_laps: DataFrame, race_sessions: DataFrame) -> DataFrame:
     """Current lap rows with the event date, name, location and country of their round."""
-    return join_schedule_to_laps(current_rows(session_laps), race_sessions)
+    versions = _current_versions(session_laps, _lap_schedule(race_sessions))
+    return (session_laps.join(versions, [*SESSION_KEY, "delivery_id"], "inner")
+            .select(*_lap_columns(session_laps)))
 
 
 # DuckDB statement over the landed tables, registered as views under their
