@@ -16,8 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pitwall.operators.enrich import with_enriched
-from pitwall.operators.laps import LAP, is_clean, laps_once
-from pitwall.schemas import SESSION_KEY
+from pitwall.operators.laps import CLEAN, is_clean, laps_once
 
 
 def approx_distinct_drivers(results: DataFrame, rsd: float = 0.01) -> DataFrame:
@@ -28,7 +27,7 @@ def approx_distinct_drivers(results: DataFrame, rsd: float = 0.01) -> DataFrame:
 
 def approx_heavy_teams(laps: DataFrame, share: float = 0.045) -> DataFrame:
     """Teams holding at least ``share`` of all lap rows (each lap once), with their row counts."""
-    per_team = (laps_once(laps, SESSION_KEY).groupBy("team")
+    per_team = (laps_once(laps, ["team"]).groupBy("team")
                 .agg(F.count(F.lit(1)).alias("rows_est")))
     total = per_team.agg(F.sum("rows_est")).scalar()
     return per_team.filter(F.col("rows_est") >= total * share).select("team", "rows_est")
@@ -36,7 +35,7 @@ def approx_heavy_teams(laps: DataFrame, share: float = 0.045) -> DataFrame:
 
 def approx_lap_time_quantiles(laps: DataFrame, accuracy: int = 10000) -> DataFrame:
     """Per series and season: clean laps, estimated median and 90th percentile lap time."""
-    clean = laps_once(laps, LAP).filter(is_clean())
+    clean = laps_once(laps, CLEAN).filter(is_clean())
     q = F.percentile_approx("laptime_ms", [0.5, 0.9], accuracy)
     return (clean.groupBy("series", "season")
             .agg(F.count(F.lit(1)).alias("clean_laps"), q.alias("q"))

@@ -1,11 +1,13 @@
 """Lap analytics over enriched (current) laps.
 
-Laps are the largest table. Each job clusters the current laps once by the
-grouping it needs (a car in a session, a session, or a lap of a session):
-the lap dedupe (a lap counts once per session, car and lap number) and every
-later aggregate or window then reuse that one hash partitioning, so a job
-shuffles the lap rows once. No grouping here is by team, so the team that
-holds a large share of all laps does not concentrate work in one task.
+Laps are the largest table. A lap counts once per (session, car, lap
+number); the dedupe is a map-side-combined aggregate, so repeated copies
+collapse before anything is shuffled and only the columns a job reads travel.
+Later groupings then shuffle the narrow deduplicated rows. Groups are cars,
+laps of a session or sessions; per-session results are built from per-car
+partial results (top-k candidates, minima, algebraic sums), so neither a
+session nor the team holding a large share of all laps concentrates the raw
+rows in one task.
 
 A *clean* lap has a lap time, is not deleted, ran under green flag only
 (``trackstatus`` exactly ``'1'``), is not the first lap and is neither an in-
@@ -37,9 +39,17 @@ def is_valid() -> Column:
     return F.col("laptime_ms").isNotNull() & ~F.coalesce(F.col("deleted"), F.lit(False))
 
 
-def laps_once(laps: DataFrame, cluster: list[str]) -> DataFrame:
-    """Each (session, car, lap) once, hash-clustered by ``cluster`` (a subset of the lap key)."""
-    return laps.repartition(*cluster).dropDuplicates(LAP)
+CLEAN = ["laptime_ms", "deleted", "trackstatus", "pitintime_ms", "pitouttime_ms"]
+
+
+def laps_once(laps: DataFrame, columns: list[str]) -> DataFrame:
+    """Each (session, car, lap) once, with the lap key and ``columns``.
+
+    Rows of one lap in the current delivery are exact copies, so a distinct
+    over the columns a job reads is the dedupe; it is a hash aggregate that
+    combines copies map-side before the shuffle and carries only those columns.
+    """
+    return laps.select(*dict.fromkeys([*LAP, *columns])).distinct()
 
 
 def car_drivers(results: DataFrame) -> DataFrame:
@@ -50,7 +60,7 @@ def car_drivers(results: DataFrame) -> DataFrame:
 def driver_lap_pace(laps: DataFrame, results: DataFrame) -> DataFrame:
     """Per car and session: clean laps, their mean and the best clean lap."""
     clean = F.when(is_clean(), F.col("laptime_ms"))
-    pace = laps_once(laps, CAR).groupBy(*CAR).agg(
+    pace = laps_once(laps, CLEAN).groupBy(*CAR).agg(
         F.count(clean).alias("clean_laps"),
         F.avg(clean).alias("mean_ms"),
         F.min(clean).alias("best_ms"))
@@ -59,10 +69,17 @@ def driver_lap_pace(laps: DataFrame, results: DataFrame) -> DataFrame:
 
 
 def fastest_laps(laps: DataFrame, top: int = 3) -> DataFrame:
-    """The ``top`` fastest valid laps of every session, ties to the earlier start, then car."""
-    valid = laps_once(laps, SESSION_KEY).filter(is_valid())
-    w = Window.partitionBy(*SESSION_KEY).orderBy("laptime_ms", "lapstartdate", "drivernumber")
-    ranked = valid.withColumn("rank", F.row_number().over(w)).filter(F.col("rank") <= top)
+    """The ``top`` fastest valid laps of every session, ties to the earlier start, then car.
+
+    Each car first keeps its own ``top`` fastest laps (the session's top laps
+    are among them), then sessions rank those candidates.
+    """
+    valid = laps_once(laps, ["laptime_ms", "deleted", "lapstartdate", "driver"]).filter(is_valid())
+    order = ["laptime_ms", "lapstartdate", "drivernumber", "lapnumber"]
+    per_car = (valid.withColumn("car_rank", F.row_number().over(
+        Window.partitionBy(*CAR).orderBy(*order))).filter(F.col("car_rank") <= top))
+    w = Window.partitionBy(*SESSION_KEY).orderBy(*order)
+    ranked = per_car.withColumn("rank", F.row_number().over(w)).filter(F.col("rank") <= top)
     return ranked.select(*SESSION_KEY, F.col("rank").cast("int"), "drivernumber", "driver",
                          "lapnumber", "laptime_ms")
 
@@ -71,7 +88,8 @@ def stint_summary(laps: DataFrame) -> DataFrame:
     """Per car, session and stint: compound, laps, starting tyre age and mean clean lap."""
     clean = F.when(is_clean(), F.col("laptime_ms"))
     first = F.min_by(F.struct("compound", "tyrelife"), F.col("lapnumber"))
-    return (laps_once(laps, CAR).filter(F.col("stint").isNotNull())
+    return (laps_once(laps, ["stint", "compound", "tyrelife", *CLEAN])
+            .filter(F.col("stint").isNotNull())
             .groupBy(*CAR, "stint").agg(
                 first.alias("first"),
                 F.min("lapnumber").alias("first_lap"),
@@ -89,7 +107,7 @@ def _car_window() -> Window:
 def pit_stops(laps: DataFrame) -> DataFrame:
     """Per car and session: pit stops, timed stops and the total time in the pit lane."""
     w = _car_window()
-    lapped = laps_once(laps, CAR).select(
+    lapped = laps_once(laps, ["pitintime_ms", "pitouttime_ms"]).select(
         *CAR, "lapnumber", "pitintime_ms",
         F.lead("lapnumber").over(w).alias("next_lap"),
         F.lead("pitouttime_ms").over(w).alias("next_out"))
@@ -104,7 +122,7 @@ def pit_stops(laps: DataFrame) -> DataFrame:
 def lap_position_changes(laps: DataFrame) -> DataFrame:
     """Per car and session: places gained and lost lap to lap, first and last recorded place."""
     w = _car_window()
-    lapped = laps_once(laps, CAR).select(
+    lapped = laps_once(laps, ["position"]).select(
         *CAR, "lapnumber", "position",
         F.lag("lapnumber").over(w).alias("prev_lap"),
         F.lag("position").over(w).alias("prev_pos"))
@@ -118,7 +136,8 @@ def lap_position_changes(laps: DataFrame) -> DataFrame:
 
 def theoretical_best_laps(laps: DataFrame) -> DataFrame:
     """Per car and session: best sectors, their sum, and the best actual lap."""
-    counted = laps_once(laps, CAR).filter(~F.coalesce(F.col("deleted"), F.lit(False)))
+    counted = (laps_once(laps, ["deleted", "sector1_ms", "sector2_ms", "sector3_ms", "laptime_ms"])
+               .filter(~F.coalesce(F.col("deleted"), F.lit(False))))
     return (counted.groupBy(*CAR).agg(
         F.min("sector1_ms").alias("best_s1"),
         F.min("sector2_ms").alias("best_s2"),
@@ -133,7 +152,7 @@ def lap_gap_to_leader(laps: DataFrame) -> DataFrame:
     """For every car and lap: milliseconds behind the first car to start that lap."""
     lap_of_session = [*SESSION_KEY, "lapnumber"]
     w = Window.partitionBy(*lap_of_session)
-    once = laps_once(laps, lap_of_session)
+    once = laps_once(laps, ["lapstartdate"])
     leader = F.min("lapstartdate").over(w)
     gap = F.floor((F.unix_micros(F.col("lapstartdate")) - F.unix_micros(F.col("leader_start")))
                   / 1000).cast("long")
@@ -146,7 +165,7 @@ def lap_gap_to_leader(laps: DataFrame) -> DataFrame:
 def track_status_laps(laps: DataFrame) -> DataFrame:
     """Per session: car-laps under green, yellow, safety car and virtual safety car."""
     ts = F.col("trackstatus")
-    return laps_once(laps, SESSION_KEY).groupBy(*SESSION_KEY).agg(
+    return laps_once(laps, ["trackstatus"]).groupBy(*SESSION_KEY).agg(
         F.count(F.lit(1)).alias("car_laps"),
         F.count_if(ts == "1").alias("green"),
         F.count_if(ts.contains("2")).alias("yellow"),
@@ -157,7 +176,7 @@ def track_status_laps(laps: DataFrame) -> DataFrame:
 
 def lap_time_consistency(laps: DataFrame, results: DataFrame) -> DataFrame:
     """Per driver and season: clean race laps, mean, population deviation and its ratio to the mean."""
-    clean = (laps_once(laps.filter(F.col("mode_code") == "R"), CAR).filter(is_clean())
+    clean = (laps_once(laps.filter(F.col("mode_code") == "R"), CLEAN).filter(is_clean())
              .join(car_drivers(results), CAR))
     stats = clean.groupBy("driverid", "season").agg(
         F.count(F.lit(1)).alias("laps"),
@@ -170,7 +189,7 @@ def lap_time_consistency(laps: DataFrame, results: DataFrame) -> DataFrame:
 def lap_time_anomalies(laps: DataFrame, threshold: float = 3.0) -> DataFrame:
     """Clean laps more than ``threshold`` population deviations from the car's session mean."""
     w = Window.partitionBy(*CAR)
-    clean = laps_once(laps, CAR).filter(is_clean()).select(
+    clean = laps_once(laps, CLEAN).filter(is_clean()).select(
         *CAR, "lapnumber", "laptime_ms",
         F.avg("laptime_ms").over(w).alias("mean_ms"),
         F.stddev_pop("laptime_ms").over(w).alias("sd"),
@@ -183,7 +202,7 @@ def lap_time_anomalies(laps: DataFrame, threshold: float = 3.0) -> DataFrame:
 
 def team_pace_gap(laps: DataFrame) -> DataFrame:
     """Per series, season and team: mean gap (percent) of the team's best clean lap to the session best."""
-    clean = laps_once(laps, SESSION_KEY).filter(is_clean())
+    clean = laps_once(laps, ["team", *CLEAN]).filter(is_clean())
     team_best = clean.groupBy(*SESSION_KEY, "team").agg(F.min("laptime_ms").alias("team_best"))
     session_best = F.min("team_best").over(Window.partitionBy(*SESSION_KEY))
     gaps = team_best.select(*SESSION_KEY, "team", "team_best", session_best.alias("session_best"))
@@ -194,7 +213,7 @@ def team_pace_gap(laps: DataFrame) -> DataFrame:
 
 def tyre_degradation_fit(laps: DataFrame) -> DataFrame:
     """Per session and compound: least-squares lap time against tyre age over clean laps."""
-    fit = (laps_once(laps, SESSION_KEY)
+    fit = (laps_once(laps, ["compound", "tyrelife", *CLEAN])
            .filter(is_clean() & F.col("compound").isNotNull() & F.col("tyrelife").isNotNull())
            .groupBy(*SESSION_KEY, "compound").agg(
                F.count(F.lit(1)).alias("laps"),
