@@ -110,13 +110,17 @@ def _raw_results(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def validate_results(spark: SparkSession, base_dir: str, clean_path: str | None = None,
                      quarantine_path: str | None = None) -> DataFrame:
-    """Write clean and quarantined raw result rows; return failure counts per delivery, driver, reason."""
+    """Write clean and quarantined raw result rows; return failure counts per delivery, driver, reason.
+
+    Both tables are partitioned by session key and replace only the sessions
+    validated, so rerunning over the same deliveries leaves the same tables.
+    """
     t = RacingTables(spark, base_dir)
     raw = _raw_results(spark, base_dir)
     clean, quarantine = quality.clean_and_quarantine(raw, t.race_sessions)
-    clean.write.mode("overwrite").parquet(clean_path or scratch_path(spark, "results_clean"))
-    quarantine.write.mode("overwrite").parquet(
-        quarantine_path or scratch_path(spark, "results_quarantine"))
+    sinks.write_partitions(clean, clean_path or scratch_path(spark, "results_clean"), SESSION_KEY)
+    sinks.write_partitions(quarantine, quarantine_path or scratch_path(spark, "results_quarantine"),
+                           SESSION_KEY)
     return quality.validate_results(raw, t.race_sessions)
 
 
