@@ -11,7 +11,8 @@ The reader applies a declared schema (names match case-insensitively, the
 nanosecond time is read as a long and converted to a microsecond timestamp),
 takes the key from each file's path, turns NaN into NULL, and skips files
 that cannot be decoded. Joined with the landing manifest it also gains each
-delivery's ``landed_at``.
+delivery's ``landed_at``, and the manifest's declared key replaces the one in
+a file name that disagrees with it (``session_file_key`` lists such files).
 """
 
 from __future__ import annotations
@@ -59,7 +60,11 @@ def read_landed_results(spark: SparkSession, landing: str, deliveries: DataFrame
         keyed = keyed.withColumn(c, schemas.nan_to_null(c))
     if deliveries is None:
         return keyed.withColumn("landed_at", F.lit(None).cast("timestamp"))
-    manifest = deliveries.filter(F.col("dataset") == "results").select("delivery_id", "landed_at")
+    # the manifest's declared key wins over a file name that names another round
+    manifest = deliveries.filter(F.col("dataset") == "results").select(
+        "delivery_id", "landed_at", *[F.col(k).alias(f"declared_{k}") for k in schemas.SESSION_KEY])
     out = keyed.join(manifest, "delivery_id", "left")
+    for k in schemas.SESSION_KEY:
+        out = out.withColumn(k, F.coalesce(F.col(f"declared_{k}"), F.col(k)))
     cols = [c for c in schemas.SESSION_RESULTS.fieldNames()] + ["mode", "year", "date"]
     return out.select(*cols)
