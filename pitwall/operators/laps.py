@@ -119,6 +119,30 @@ def pit_stops(laps: DataFrame) -> DataFrame:
         F.sum(F.when(timed, F.col("next_out") - F.col("pitintime_ms"))).alias("pit_ms"))
 
 
+def pit_stop_losses(laps: DataFrame) -> DataFrame:
+    """Per pit stop: in-lap and out-lap times and the time lost against the car's clean pace.
+
+    ``loss_ms`` is in-lap plus out-lap minus twice the mean clean lap of the
+    same car in the session; NULL when either lap time or the pace is missing.
+    The pace and the next lap come from windows over the car, sharing one
+    partitioning.
+    """
+    car = Window.partitionBy(*CAR)
+    once = laps_once(laps, CLEAN)
+    lapped = once.select(
+        *CAR, "lapnumber", "laptime_ms", "pitintime_ms",
+        F.lead("lapnumber").over(car.orderBy("lapnumber")).alias("next_lap"),
+        F.lead("laptime_ms").over(car.orderBy("lapnumber")).alias("next_time"),
+        F.lead("pitouttime_ms").over(car.orderBy("lapnumber")).alias("next_out"),
+        F.avg(F.when(is_clean(), F.col("laptime_ms"))).over(car).alias("pace_ms"))
+    stops = lapped.filter(F.col("pitintime_ms").isNotNull())
+    out_lap = F.when((F.col("next_lap") == F.col("lapnumber") + 1) & F.col("next_out").isNotNull(),
+                     F.col("next_time"))
+    return stops.select(
+        *CAR, "lapnumber", F.col("laptime_ms").alias("in_lap_ms"), out_lap.alias("out_lap_ms"),
+        "pace_ms", (F.col("laptime_ms") + out_lap - 2 * F.col("pace_ms")).alias("loss_ms"))
+
+
 def lap_position_changes(laps: DataFrame) -> DataFrame:
     """Per car and session: places gained and lost lap to lap, first and last recorded place."""
     w = _car_window()
@@ -374,3 +398,22 @@ FROM cl WHERE compound IS NOT NULL AND tyrelife IS NOT NULL
 GROUP BY series, season, roundnumber, mode_code, compound
 HAVING count(*) >= 3 AND count(DISTINCT tyrelife) >= 2
 """)
+
+PIT_STOP_LOSSES_SQL = _laps_sql("""
+, pace AS (
+  SELECT series, season, roundnumber, mode_code, drivernumber, avg(laptime_ms) AS pace_ms
+  FROM cl GROUP BY ALL
+)
+SELECT a.series, a.season, a.roundnumber, a.mode_code, a.drivernumber, a.lapnumber,
+       a.laptime_ms AS in_lap_ms,
+       CASE WHEN b.pitouttime_ms IS NOT NULL THEN b.laptime_ms END AS out_lap_ms,
+       p.pace_ms,
+       a.laptime_ms + CASE WHEN b.pitouttime_ms IS NOT NULL THEN b.laptime_ms END - 2 * p.pace_ms
+         AS loss_ms
+FROM lo a
+LEFT JOIN lo b ON a.series = b.series AND a.season = b.season AND a.roundnumber = b.roundnumber
+ AND a.mode_code = b.mode_code AND a.drivernumber = b.drivernumber AND b.lapnumber = a.lapnumber + 1
+LEFT JOIN pace p ON a.series = p.series AND a.season = p.season AND a.roundnumber = p.roundnumber
+ AND a.mode_code = p.mode_code AND a.drivernumber = p.drivernumber
+WHERE a.pitintime_ms IS NOT NULL
+""")

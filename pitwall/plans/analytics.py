@@ -99,6 +99,11 @@ def pit_stops(spark: SparkSession, base_dir: str) -> DataFrame:
     return laps.pit_stops(_laps(spark, base_dir))
 
 
+def pit_stop_losses(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Time lost per pit stop against the car's clean-lap pace."""
+    return laps.pit_stop_losses(_laps(spark, base_dir))
+
+
 def lap_position_changes(spark: SparkSession, base_dir: str) -> DataFrame:
     """Running places gained and lost per car and session."""
     return laps.lap_position_changes(_laps(spark, base_dir))

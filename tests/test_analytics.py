@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from oracle import assert_same, duck
 from pitwall.operators import approx, laps, standings
-from pitwall.operators.enrich import ENRICHED_LAPS_SQL, with_enriched
+from pitwall.operators.enrich import ENRICHED_LAPS_SQL
 from pitwall.plans import analytics
 
 
@@ -28,6 +28,7 @@ from pitwall.plans import analytics
     ("fastest_laps", laps.FASTEST_LAPS_SQL),
     ("stint_summary", laps.STINT_SUMMARY_SQL),
     ("pit_stops", laps.PIT_STOPS_SQL),
+    ("pit_stop_losses", laps.PIT_STOP_LOSSES_SQL),
     ("lap_position_changes", laps.LAP_POSITION_CHANGES_SQL),
     ("theoretical_best_laps", laps.THEORETICAL_BEST_LAPS_SQL),
     ("lap_gap_to_leader", laps.LAP_GAP_TO_LEADER_SQL),
@@ -46,6 +47,7 @@ def test_odd_tables(spark, odd_dir):
     for job, sql in [("driver_standings", standings.DRIVER_STANDINGS_SQL),
                      ("points_streaks", standings.POINTS_STREAKS_SQL),
                      ("pit_stops", laps.PIT_STOPS_SQL),
+    ("pit_stop_losses", laps.PIT_STOP_LOSSES_SQL),
                      ("stint_summary", laps.STINT_SUMMARY_SQL)]:
         assert_same(getattr(analytics, job)(spark, odd_dir), con, sql)
 

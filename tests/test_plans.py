@@ -16,7 +16,7 @@ PLANNED = {
                   "team_standings", "standings_progression", "teammate_head_to_head",
                   "points_streaks", "driver_form_rolling", "circuit_winners", "grid_finish_matrix",
                   "championship_clinch", "driver_lap_pace", "fastest_laps", "stint_summary",
-                  "pit_stops", "lap_position_changes", "theoretical_best_laps",
+                  "pit_stops", "pit_stop_losses", "lap_position_changes", "theoretical_best_laps",
                   "lap_gap_to_leader", "track_status_laps", "lap_time_consistency",
                   "lap_time_anomalies", "team_pace_gap", "tyre_degradation_fit",
                   "approx_distinct_drivers", "approx_heavy_teams", "approx_lap_time_quantiles"],
