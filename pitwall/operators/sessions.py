@@ -20,6 +20,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pitwall.functions.keys import landed_path
 from pitwall.operators.enrich import ENRICHED_LAPS_SQL, with_enriched
 from pitwall.schemas import SESSION_KEY
 
@@ -155,10 +156,8 @@ def session_file_key(deliveries: DataFrame) -> DataFrame:
     file_season = grab(1).cast("int")
     file_round = grab(2).cast("int")
     file_mode = grab(3)
-    expected = F.concat_ws(
-        "/", F.col("series"), F.when(F.col("dataset") == "laps", F.lit("laps")),
-        F.format_string("%d_%02d_%s.parquet", F.col("season"), F.col("roundnumber"),
-                        F.col("mode_code")))
+    expected = landed_path(F.col("series"), F.col("dataset"), F.col("season"),
+                           F.col("roundnumber"), F.col("mode_code"))
     out = deliveries.select(
         "delivery_id", "dataset", "series", "season", "roundnumber", "mode_code",
         file_series.alias("file_series"), file_season.alias("file_season"),

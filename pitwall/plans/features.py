@@ -35,13 +35,14 @@ def enrich_laps(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def driver_features(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Each driver's 42 all-time features."""
-    return feat.driver_features(RacingTables(spark, base_dir).enriched_results)
+    """Each driver's 42 all-time features, ordered by driver."""
+    return feat.driver_features(RacingTables(spark, base_dir).enriched_results).orderBy("driverid")
 
 
 def _family(name: str):
     def run(spark: SparkSession, base_dir: str) -> DataFrame:
-        return feat.features_family(RacingTables(spark, base_dir).enriched_results, name)
+        results = RacingTables(spark, base_dir).enriched_results
+        return feat.features_family(results, name).orderBy("driverid")
     run.__name__ = f"features_{name}"
     run.__doc__ = f"Per driver, the {name} feature family."
     return run

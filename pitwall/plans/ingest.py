@@ -40,6 +40,11 @@ def scan_results_tolerant(spark: SparkSession, base_dir: str) -> DataFrame:
     return src.scan_results_tolerant(spark, RacingTables(spark, base_dir).path("session_results"))
 
 
+def scan_laps_tolerant(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Lap rows of every readable delivery; unreadable files skipped, missing location empty."""
+    return src.scan_laps_tolerant(spark, RacingTables(spark, base_dir).path("session_laps"))
+
+
 def unreadable_result_deliveries(spark: SparkSession, base_dir: str) -> DataFrame:
     """Ids and keys of listed result deliveries that contributed no rows."""
     t = RacingTables(spark, base_dir)

@@ -67,6 +67,18 @@ def scan_results_tolerant(spark: SparkSession, path: str) -> DataFrame:
     return schemas.conform(raw, schemas.SESSION_RESULTS, schemas.NAN_AS_NULL["session_results"])
 
 
+def scan_laps_tolerant(spark: SparkSession, path: str) -> DataFrame:
+    """Lap rows read leniently: undecodable files skipped, a missing location empty."""
+    if not path_exists(spark, path):
+        return schemas.empty_frame(spark, schemas.SESSION_LAPS)
+    raw = (spark.read
+           .schema(schemas.SESSION_LAPS)
+           .option("ignoreCorruptFiles", "true")
+           .option("ignoreMissingFiles", "true")
+           .parquet(path))
+    return schemas.conform(raw, schemas.SESSION_LAPS, schemas.NAN_AS_NULL["session_laps"])
+
+
 def unreadable_deliveries(deliveries: DataFrame, rows: DataFrame, dataset: str) -> DataFrame:
     """Deliveries of ``dataset`` listed in the manifest that contributed no rows."""
     readable = rows.select("delivery_id").distinct()

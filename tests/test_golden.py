@@ -104,3 +104,10 @@ def test_training_rows_use_strictly_earlier_days(golden):
     assert rows[("d1", "2021-07-18")].total_sessions == 2
     assert rows[("d1", "2021-07-18")].podium is False
     assert rows[("d2", "2021-07-18")].podium is False
+
+
+def test_union_of_separately_built_snapshots(golden):
+    a = snap.feature_snapshots(golden.filter("year < 2022"), 2001, 2021)
+    b = snap.feature_snapshots(golden, 2022, 2022)
+    both = snap.union_snapshots(a, b)
+    assert both.count() == a.count() + b.count()

@@ -139,3 +139,29 @@ def test_tolerant_scan_skips_corrupt_file(spark, sf_dir, tmp_out):
     assert tolerant.count() == spark.read.parquet(os.path.join(sf_dir, "session_results.parquet")).count()
     with pytest.raises(Exception):
         src.scan_results(spark, folder).count()
+
+
+def test_tolerant_lap_scan(spark, sf_dir, tmp_out):
+    assert_same(ingest.scan_laps_tolerant(spark, sf_dir), duck(sf_dir), src.SCAN_LAPS_SQL)
+    assert src.scan_laps_tolerant(spark, os.path.join(tmp_out, "nowhere")).count() == 0
+
+
+def test_layered_tables_round_trip(spark, sf_dir, tmp_out):
+    from pitwall.sources import catalog
+    rows = ingest.write_session_results(spark, sf_dir, os.path.join(tmp_out, "staged"))
+    catalog.save_table(rows, tmp_out, "bronze", "driver_results", schemas.SESSION_KEY)
+    loaded = catalog.load_table(spark, "bronze", "driver_results", root=tmp_out)
+    assert spark.sql("SELECT count(*) AS n FROM driver_results").first().n == rows.count()
+    assert loaded.count() == rows.count()
+
+
+def test_key_names(spark):
+    from pitwall.functions import keys
+    row = spark.createDataFrame([("abc", "laps", 2024, 3, "R")],
+                                "series string, dataset string, season int, roundnumber int,"
+                                " mode_code string").select(
+        keys.landed_path(F.col("series"), F.col("dataset"), F.col("season"), F.col("roundnumber"),
+                         F.col("mode_code")).alias("p"),
+        keys.destination_key("bronze/results", F.lit("2024_03_R.parquet")).alias("d")).first()
+    assert row.p == "abc/laps/2024_03_R.parquet"
+    assert row.d == "bronze/results/2024_03_R.parquet"
