@@ -8,9 +8,10 @@ flowing into j from everyone who finished behind j is a suffix sum over that
 race ordered by position, so each iteration is one join of the current ranks
 onto race entries, one window per race and one aggregate per driver.
 
-Both are iterative. Each iteration's small state (one row per driver) is
-cut from its lineage with ``checkpoint()`` into the shared checkpoint folder,
-which keeps plans short and lets a lost executor recompute only one step.
+The rank and strength jobs are iterative over a small state (one row per
+driver). Each step's state is cut from its lineage with ``checkpoint()`` into
+the shared checkpoint folder, so plans stay short and a lost executor
+recomputes at most one step.
 """
 
 from __future__ import annotations
@@ -54,6 +55,23 @@ def teammate_components(results: DataFrame, max_iterations: int = 100) -> DataFr
     return labels.join(sizes, "component").select("driverid", "component", "component_size")
 
 
+def _iterate(state: DataFrame, step, value: str, previous: str, tolerance: float,
+             max_iterations: int) -> DataFrame:
+    """Apply ``step`` until the largest relative change of ``value`` is below ``tolerance``.
+
+    Each step reads its input state more than once, so every new state (one
+    row per driver) is checkpointed: that cuts its lineage, which would
+    otherwise grow with every step, and the convergence check then reads
+    the stored state.
+    """
+    for _ in range(max_iterations):
+        state = step(state).checkpoint()
+        delta = state.agg(F.max(F.abs(F.col(value) - F.col(previous)) / F.col(value))).first()[0]
+        if delta is not None and delta < tolerance:
+            break
+    return state
+
+
 def _race_entries(results: DataFrame) -> DataFrame:
     """Race rows with a position, once per (session, driver)."""
     return (results.filter((F.col("mode") == "Race") & F.col("position").isNotNull())
@@ -85,9 +103,10 @@ def driver_beat_rank(results: DataFrame, damping: float = 0.85, tolerance: float
                .join(weights.select("driverid", "out_weight"), "driverid").checkpoint())
     ranks = weights.select("driverid", F.lit(1.0 / n).alias("rank"), "out_weight").checkpoint()
     asc = race.orderBy("position").rangeBetween(Window.unboundedPreceding, Window.currentRow)
-    for _ in range(max_iterations):
-        dangling = ranks.filter(F.col("out_weight") == 0).agg(F.sum("rank")).scalar()
-        share = entries.join(ranks.select("driverid", "rank"), "driverid").select(
+
+    def step(state: DataFrame) -> DataFrame:
+        dangling = state.filter(F.col("out_weight") == 0).agg(F.sum("rank")).scalar()
+        share = entries.join(state.select("driverid", "rank"), "driverid").select(
             *SESSION_KEY, "driverid", "position",
             F.when(F.col("out_weight") > 0, F.col("rank") / F.col("out_weight"))
             .otherwise(F.lit(0.0)).alias("c"))
@@ -96,15 +115,70 @@ def driver_beat_rank(results: DataFrame, damping: float = 0.85, tolerance: float
             "driverid",
             (F.sum("c").over(race) - F.sum("c").over(asc)).alias("flow"))
         incoming = inflow.groupBy("driverid").agg(F.sum("flow").alias("flow"))
-        new = (ranks.join(incoming, "driverid", "left")
-               .select("driverid", "out_weight", "rank",
-                       (F.lit((1 - damping) / n)
-                        + damping * (F.coalesce(F.col("flow"), F.lit(0.0))
-                                     + F.coalesce(dangling, F.lit(0.0)) / n)).alias("new_rank"))
-               .checkpoint())
-        delta = new.agg(F.max(F.abs(F.col("new_rank") - F.col("rank")) / F.col("new_rank"))).first()[0]
-        ranks = new.select("driverid", F.col("new_rank").alias("rank"), "out_weight")
-        if delta is not None and delta < tolerance:
-            break
+        return (state.join(incoming, "driverid", "left")
+                .select("driverid", "out_weight", F.col("rank").alias("prev_rank"),
+                        (F.lit((1 - damping) / n)
+                         + damping * (F.coalesce(F.col("flow"), F.lit(0.0))
+                                      + F.coalesce(dangling, F.lit(0.0)) / n)).alias("rank")))
+
+    ranks = _iterate(ranks, lambda state: step(state.select("driverid", "rank", "out_weight")),
+                     "rank", "prev_rank", tolerance, max_iterations)
     return (ranks.join(weights.select("driverid", "beaten"), "driverid")
             .select("driverid", "rank", F.col("beaten").cast("long")))
+
+
+def driver_strength_ratings(results: DataFrame, tolerance: float = 1e-7,
+                            max_iterations: int = 300) -> DataFrame:
+    """Plackett-Luce strengths of drivers fitted to every race's finishing order.
+
+    A race with finishing order p1, p2, ..., pn has probability
+    prod_t g[p_t] / sum_{s>=t} g[p_s]. The strengths g are fitted with the
+    minorise-maximise iteration for this model (Hunter, 2004),
+    g_i <- wins_i / sum over races and stages t up to i's place of
+    1 / sum_{s>=t} g, with one virtual win and one virtual loss against a
+    reference driver of strength 1 so that every strength is finite. Within a
+    race the stage sums are suffix sums over the finishing order and a
+    driver's denominator is a prefix sum of their inverses, both windows over
+    the race, so no pairs of drivers are built. Drivers finishing on the same
+    place are ordered by driverid. Strengths are reported scaled to a
+    geometric mean of 1, with their natural logarithm and the races counted.
+    """
+    spark = results.sparkSession
+    checkpoint_dir(spark)
+    race = Window.partitionBy(*SESSION_KEY)
+    ordered = race.orderBy("position", "driverid")
+    entries = _race_entries(results).select(
+        *SESSION_KEY, "driverid",
+        F.row_number().over(ordered).alias("place"),
+        F.count(F.lit(1)).over(race).alias("n"))
+    # a stage is won by the driver placed at it; the last place wins no stage
+    wins = entries.groupBy("driverid").agg(
+        F.count_if(F.col("place") < F.col("n")).alias("wins"),
+        F.count(F.lit(1)).alias("races"))
+    entries = entries.checkpoint()
+    strength = wins.select("driverid", F.lit(1.0).alias("g"), "wins", "races").checkpoint()
+    suffix = race.orderBy(F.desc("place")).rowsBetween(Window.unboundedPreceding,
+                                                       Window.currentRow)
+    prefix = race.orderBy("place").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+
+    def step(state: DataFrame) -> DataFrame:
+        staged = entries.join(state.select("driverid", "g"), "driverid")
+        inv = staged.select(
+            *SESSION_KEY, "driverid", "place",
+            F.when(F.col("place") < F.col("n"), 1.0 / F.sum("g").over(suffix))
+            .otherwise(F.lit(0.0)).alias("inv"))
+        denom = (inv.select("driverid", F.sum("inv").over(prefix).alias("d"))
+                 .groupBy("driverid").agg(F.sum("d").alias("d")))
+        return (state.join(denom, "driverid", "left")
+                .select("driverid", "wins", "races", F.col("g").alias("g_prev"),
+                        ((F.col("wins") + 1)
+                         / (F.coalesce(F.col("d"), F.lit(0.0)) + 2.0 / (F.col("g") + 1.0)))
+                        .alias("g")))
+
+    strength = _iterate(strength,
+                        lambda state: step(state.select("driverid", "g", "wins", "races")),
+                        "g", "g_prev", tolerance, max_iterations)
+    log_mean = strength.agg(F.avg(F.log("g"))).scalar()
+    return strength.select(
+        "driverid", F.exp(F.log("g") - log_mean).alias("strength"),
+        (F.log("g") - log_mean).alias("log_strength"), F.col("races").cast("long"))

@@ -170,6 +170,11 @@ def driver_beat_rank(spark: SparkSession, base_dir: str) -> DataFrame:
     return graph.driver_beat_rank(_results(spark, base_dir))
 
 
+def driver_strength_ratings(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Plackett-Luce driver strengths fitted to all race finishing orders."""
+    return graph.driver_strength_ratings(_results(spark, base_dir))
+
+
 def podium_model(spark: SparkSession, base_dir: str, model_path: str | None = None) -> DataFrame:
     """Train the podium classifier, save it with its test AUC, and return the test scores."""
     model_path = model_path or scratch_path(spark, "podium_model")

@@ -195,3 +195,29 @@ def test_championship_clinch(spark, sf_dir):
     assert {(r.series, r.season) for r in got} == set(champions)
     for r in got:
         assert r.clinch_round is None or 1 <= r.clinch_round <= r.rounds
+
+
+def test_strength_ratings_match_minorise_maximise(spark):
+    import os
+    sf_dir = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    races = _race_entries(spark, sf_dir)
+    drivers = sorted({d for entries in races.values() for d, _ in entries})
+    idx = {d: i for i, d in enumerate(drivers)}
+    orders = [[idx[d] for d, _ in sorted(e, key=lambda x: (x[1], x[0]))] for e in races.values()]
+    wins = np.zeros(len(drivers))
+    for o in orders:
+        for i in o[:-1]:
+            wins[i] += 1
+    g = np.ones(len(drivers))
+    for _ in range(3000):
+        denom = np.zeros(len(drivers))
+        for o in orders:
+            suffix = np.cumsum(g[o][::-1])[::-1]
+            inv = np.where(np.arange(len(o)) < len(o) - 1, 1.0 / suffix, 0.0)
+            denom[o] += np.cumsum(inv)
+        g = (wins + 1) / (denom + 2 / (g + 1))
+    g = g / np.exp(np.log(g).mean())
+    got = {r.driverid: r for r in analytics.driver_strength_ratings(spark, sf_dir).collect()}
+    assert set(got) == set(drivers)
+    for d in drivers:
+        assert abs(got[d].strength - g[idx[d]]) <= 1e-5 * g[idx[d]]
