@@ -165,3 +165,16 @@ def test_key_names(spark):
         keys.destination_key("bronze/results", F.lit("2024_03_R.parquet")).alias("d")).first()
     assert row.p == "abc/laps/2024_03_R.parquet"
     assert row.d == "bronze/results/2024_03_R.parquet"
+
+
+def test_lap_collection_reports_saved_sessions(spark, tmp_out):
+    base = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    report = ingest.collect_laps_report(spark, base, os.path.join(tmp_out, "laps"))
+    stored = {tuple(r) for r in report.laps.select(*schemas.SESSION_KEY).distinct().collect()}
+    saved = {tuple(r[:4]): r for r in report.saved.collect()}
+    assert stored
+    for key in stored:
+        assert saved[key].saved and saved[key].rows > 0
+    for key, row in saved.items():
+        if key not in stored:
+            assert not row.saved and row.rows == 0
