@@ -51,6 +51,12 @@ def gram_hashes(elements: np.ndarray, size: int) -> np.ndarray:
     return mix((prefix[size:] - prefix[:-size]) * _powers(count)[1][:count])
 
 
+def slice_hashes(elements: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """A 64-bit hash of each given slice."""
+    prefix = _prefix(elements)
+    return mix((prefix[ends] - prefix[starts]) * _powers(len(elements) + 1)[1][starts])
+
+
 def byte_values(data: bytes) -> np.ndarray:
     """A fixed random 64-bit value for every byte."""
     return _BYTE_VALUES[np.frombuffer(data, np.uint8)]
@@ -74,8 +80,7 @@ def word_hashes(text: str) -> np.ndarray:
     inside[1:-1] = _IS_WORD[np.frombuffer(data, np.uint8)]
     edges = np.flatnonzero(np.diff(inside))
     starts, ends = edges[::2], edges[1::2]
-    prefix = _prefix(byte_values(data))
-    return mix((prefix[ends] - prefix[starts]) * _powers(len(data))[1][starts])
+    return slice_hashes(byte_values(data), starts, ends)
 
 
 def window_minima(h: np.ndarray, window: int) -> np.ndarray:

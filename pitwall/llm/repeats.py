@@ -1,9 +1,10 @@
 """Removing long passages that also stand elsewhere, by a sparse suffix array.
 
 Only anchors are sorted: positions with the smallest hash of some window, about
-one in 170 bytes. Every repeated string of the full length holds an anchor at the
-same place in all its copies. Anchors whose first bytes occur once are
-dropped; the others, with the text around them, are sorted by what follows, which
+one in 100 bytes. Every repeated string of the full length holds an anchor at the
+same place in all its copies. Anchors whose first bytes occur once are dropped, and
+those with equal surroundings are copies at once, so one of them stands for all. What
+is left, with the text around it, is sorted by what follows, which
 gives a suffix array with the common prefixes of neighbours. A stack scan over
 those prefixes visits the interval tree: every interval is a group of all places that share
 a stretch to the right. Within each, how far the places also agree to the left
@@ -20,16 +21,19 @@ from functools import partial
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+import zstandard
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import BinaryType
 
-from pitwall.llm.hashing import byte_values, gram_hashes, window_minima
+from pitwall.llm.hashing import byte_values, gram_hashes, mix, slice_hashes, window_minima
 from pitwall.llm.rows import KEYS, texts, whole_groups
-from pitwall.session import checkpoint_dir
+from pitwall.session import scratch_path
 
-LENGTH, GRAM = 400, 64
+LENGTH, GRAM = 400, 200
 LARGEST_GROUP = 20_000
-_ANCHORS = "doc_key long, text_key long, at array<int>, hash array<long>"
+_ANCHORS = ("doc_key long, text_key long, at array<int>, before array<int>, after array<int>, "
+            "hash array<long>, around array<long>")
 _CONTEXTS = "doc_key long, text_key long, at int, hash long, large boolean, before binary, after binary"
 _SPANS = "doc_key long, text_key long, first int, last int"
 _KEPT = "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary"
@@ -39,29 +43,42 @@ def _bytes(text: str) -> bytes:
     return text.encode("utf-8", "surrogatepass")
 
 
+@F.pandas_udf(BinaryType())
+def _packed(texts: pd.Series) -> pd.Series:
+    """Texts compressed for a shuffle."""
+    pack = zstandard.ZstdCompressor(level=1).compress
+    return texts.map(lambda text: pack(_bytes(text)))
+
+
+def _unpacked(data: bytes) -> bytes:
+    return zstandard.ZstdDecompressor().decompress(data)
+
+
 def _anchors(frames: Iterator[pd.DataFrame], length: int, gram: int) -> Iterator[pd.DataFrame]:
+    """Each text's anchors, with a hash of their first bytes and one of all that full strings can reach."""
     for frame in frames:
-        at, hashes = [], []
+        rows = []
         for text in frame.pop("text"):
-            grams = gram_hashes(byte_values(_bytes(text)), gram)
-            chosen = window_minima(grams, length - gram + 1)
-            at.append(chosen)
-            hashes.append(grams[chosen].view(np.int64))
-        yield frame.assign(at=at, hash=hashes)
+            values = byte_values(_bytes(text))
+            grams = gram_hashes(values, gram)
+            at = window_minima(grams, length - gram + 1)
+            before, after = np.minimum(at, length - gram), np.minimum(len(values) - at, length)
+            around = slice_hashes(values, at - before, at + after) ^ mix(before.astype(np.uint64))
+            rows.append((at, before, after, grams[at].view(np.int64), around.view(np.int64)))
+        columns = ["at", "before", "after", "hash", "around"]
+        yield pd.concat([frame, pd.DataFrame(rows, columns=columns, index=frame.index)], axis=1)
 
 
 def _contexts(frames: Iterator[pd.DataFrame], length: int, gram: int) -> Iterator[pd.DataFrame]:
     """The text on both sides of every listed anchor, the side before it reversed."""
     reach = length - gram
     for frame in frames:
-        for doc_key, text_key, text, marks in frame.itertuples(index=False):
-            data = _bytes(text)
-            places = [mark["at"] for mark in marks]
-            yield pd.DataFrame({
-                "doc_key": doc_key, "text_key": text_key, "at": places, "hash": [m["hash"] for m in marks],
-                "large": [m["large"] for m in marks],
-                "before": [data[max(0, a - reach):a][::-1] for a in places],
-                "after": [data[a:a + length] for a in places]})
+        rows = []
+        for doc_key, text_key, packed, marks in frame.itertuples(index=False):
+            data = _unpacked(packed)
+            rows += [(doc_key, text_key, a, h, large, data[max(0, a - reach):a][::-1], data[a:a + length])
+                     for a, h, large in ((m["at"], m["hash"], m["large"]) for m in marks)]
+        yield pd.DataFrame(rows, columns=["doc_key", "text_key", "at", "hash", "large", "before", "after"])
 
 
 def _common(a: np.ndarray, b: np.ndarray, most: np.ndarray) -> np.ndarray:
@@ -167,37 +184,47 @@ def repeated_text(docs: DataFrame, length: int = LENGTH, gram: int = GRAM,
     count, and so do repeated rows. Texts shorter than ``length``, null texts
     and empty tables have no spans.
     """
-    checkpoint_dir(docs.sparkSession)
+    spark = docs.sparkSession
     rows = texts(docs).select(*KEYS, "text")
-    anchors = (rows.mapInPandas(partial(_anchors, length=length, gram=gram), _ANCHORS)
-               .select(*KEYS, F.explode(F.arrays_zip("at", "hash")).alias("a")).select(*KEYS, "a.*")
-               .checkpoint())
-    known = (anchors.groupBy("hash").agg(F.count(F.lit(1)).alias("n")).filter("n > 1")
-             .select("hash", (F.col("n") > largest_group).alias("large")).checkpoint())
-    marked = (anchors.join(known, "hash")
-              .groupBy(*KEYS).agg(F.collect_set(F.struct("at", "hash", "large")).alias("marks")))
-    around = rows.join(marked, KEYS).mapInPandas(partial(_contexts, length=length, gram=gram), _CONTEXTS)
+    path = scratch_path(spark, "anchors")
+    (rows.mapInPandas(partial(_anchors, length=length, gram=gram), _ANCHORS)
+     .filter(F.size("at") > 0).write.option("compression", "zstd").parquet(path))
+    anchors = spark.read.schema(_ANCHORS).parquet(path).select(
+        *KEYS, F.explode(F.arrays_zip("at", "before", "after", "hash", "around")).alias("a")).select(*KEYS, "a.*")
+
+    # windows keep a group on disk when it is large, and only numbers are in them
+    group = Window.partitionBy("hash")
+    nearest = group.orderBy("around")
+    judged = anchors.select(
+        "*", F.lag("around").over(nearest).alias("previous"), F.lead("around").over(nearest).alias("next"),
+        F.min("around").over(group).alias("low"), F.max("around").over(group).alias("high"),
+        F.count(F.lit(1)).over(group).alias("n"))
+    again = F.col("previous").eqNullSafe(F.col("around"))
+    copies = judged.filter(again | F.col("next").eqNullSafe(F.col("around"))).select(
+        *KEYS, (F.col("at") - F.col("before")).alias("first"), (F.col("at") + F.col("after")).alias("last"))
+    varied = judged.filter(~again & (F.col("low") != F.col("high")))
+    marked = varied.groupBy(*KEYS).agg(F.collect_set(F.struct(
+        "at", "hash", (F.col("n") > largest_group).alias("large"))).alias("marks"))
+    around = (rows.select(*KEYS, _packed("text").alias("packed")).join(marked, KEYS)
+              .mapInPandas(partial(_contexts, length=length, gram=gram), _CONTEXTS))
     found = (around.filter("not large").repartition("hash").sortWithinPartitions("hash")
-             .mapInPandas(partial(_scan, length=length, gram=gram), _SPANS))
-    if known.filter("large").isEmpty():
+             .mapInPandas(partial(_scan, length=length, gram=gram), _SPANS)).unionByName(copies)
+    if anchors.groupBy("hash").count().filter(F.col("count") > largest_group).isEmpty():
         return found
     windows = (around.filter("large").select(*KEYS, "at", "before", "after")
                .mapInPandas(partial(_windows, length=length),
                             "doc_key long, text_key long, first int, h long, g long"))
     place = F.struct(*KEYS, "first")
     shared = windows.groupBy("h", "g").agg(F.min(place).alias("a"), F.max(place).alias("b")).filter("a != b")
-    repeated = (rows.groupBy(*KEYS).agg(F.count(F.lit(1)).alias("n"), F.max(F.octet_length("text")).alias("last"))
-                .filter((F.col("n") > 1) & (F.col("last") >= length)))
-    return (found.unionByName(windows.join(shared, ["h", "g"]).select(
+    return found.unionByName(windows.join(shared, ["h", "g"]).select(
         *KEYS, "first", (F.col("first") + length).alias("last")))
-        .unionByName(repeated.select(*KEYS, F.lit(0).alias("first"), "last")))
 
 
 def _cut(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for frame in frames:
         rows = []
-        for text, spans in zip(frame["text"], frame["spans"]):
-            data, kept, end, removed, runs = _bytes(text), [], 0, 0, 0
+        for packed, spans in zip(frame["packed"], frame["spans"]):
+            data, kept, end, removed, runs = _unpacked(packed), [], 0, 0, 0
             for span in spans if spans is not None else ():
                 first, last = span["first"], span["last"]
                 if first > end or not runs:
@@ -220,4 +247,5 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH, gram: int = GRAM,
     """
     spans = repeated_text(docs, length, gram, largest_group).groupBy(*KEYS).agg(
         F.sort_array(F.collect_set(F.struct("first", "last"))).alias("spans")).checkpoint()
-    return texts(docs).join(spans, KEYS, "left").select("doc_id", "text", "spans").mapInPandas(_cut, _KEPT)
+    rows = texts(docs).select("doc_id", *KEYS, _packed("text").alias("packed"))
+    return rows.join(spans, KEYS, "left").select("doc_id", "packed", "spans").mapInPandas(_cut, _KEPT)
