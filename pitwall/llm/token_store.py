@@ -98,9 +98,11 @@ def _write(frames: Iterator[pd.DataFrame], folder: str, tokenizer: str, end_id:
             table.append((len(packed), len(data), _checksum(data)))
 
         for frame in frames:
-            for doc_id, text in zip(frame["doc_id"].fillna(NO_ID), frame["text"]):
-                add(encode([text])[0])
-                doc_ids.append(int(doc_id))
+            for first in range(0, len(frame), 512):
+                some = frame.iloc[first:first + 512]
+                for ids in encode(list(some["text"])):
+                    add(ids)
+                doc_ids += some["doc_id"].tolist()
         tokens = sum(size for _, size, _ in table) // 4
         add(np.array(doc_ids, "<i8").tobytes())
         entries = np.array(table, _ENTRY).tobytes()

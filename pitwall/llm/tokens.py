@@ -15,6 +15,8 @@ from functools import lru_cache
 import numpy as np
 
 _BREAK = re.compile(r"(?<=\S)(?=[ \n\t\r])")
+# Letters are never joined with a mark after them.
+_WORD_AND_MARK = re.compile(r"([ \n]?[A-Za-z]+)([.,]\n?)")
 CACHED_STRETCHES = 400_000
 
 
@@ -38,20 +40,23 @@ class Encoder:
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of each text. Special tokens are not added, except for the closing id."""
-        out, known = [], self._known
-        for text in texts:
-            parts = _stretches(text)
-            new = list(set(parts).difference(known))
+        known = self._known
+        split = [_stretches(text) for text in texts]
+        new = set().union(*split).difference(known)
+        words = {part: _WORD_AND_MARK.fullmatch(part) for part in new}
+        whole = list({piece for part, match in words.items() for piece in (match.groups() if match else (part,))}
+                     .difference(known))
+        found = {part: np.array(e.ids, np.uint32).tobytes() for part, e in zip(
+            whole, self._tokenizer.encode_batch_fast(whole, add_special_tokens=False))}
+        for part, match in words.items():
+            if match:
+                found[part] = b"".join(found[x] if x in found else known[x] for x in match.groups())
+        if len(known) < CACHED_STRETCHES:
+            known.update(found)
             found = known
-            if new:
-                coded = {part: np.array(e.ids, np.uint32).tobytes() for part, e in zip(
-                    new, self._tokenizer.encode_batch_fast(new, add_special_tokens=False))}
-                if len(known) < CACHED_STRETCHES:
-                    known.update(coded)
-                else:
-                    found = {part: coded[part] if part in coded else known[part] for part in set(parts)}
-            out.append(b"".join(map(found.__getitem__, parts)) + self._end)
-        return out
+        else:
+            found |= {part: known[part] for part in set().union(*split).difference(found)}
+        return [b"".join(map(found.__getitem__, parts)) + self._end for parts in split]
 
 
 @lru_cache(maxsize=2)
