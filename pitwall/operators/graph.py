@@ -1,8 +1,8 @@
 """Graph jobs over drivers: team-mate components and a beat-based PageRank.
 
 Neither job materialises driver pairs. Team-mate links are kept as the
-membership of drivers in (session, team) groups, a bipartite graph on which
-the smallest driverid is propagated until it stops changing. The PageRank
+membership of drivers in (session, team) groups, and each member is linked to
+the smallest driverid of its group only. The PageRank
 edge "i finished behind j" is never built either: within one race the rank
 flowing into j from everyone who finished behind j is a suffix sum over that
 race ordered by position, so each iteration is one join of the current ranks
@@ -16,9 +16,12 @@ recomputes at most one step.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from pitwall.functions.components import connected_components
 from pitwall.schemas import SESSION_KEY
 from pitwall.session import checkpoint_dir
 
@@ -30,33 +33,40 @@ def _memberships(results: DataFrame) -> DataFrame:
             .distinct())
 
 
-def teammate_components(results: DataFrame, max_iterations: int = 100) -> DataFrame:
+def teammate_components(results: DataFrame) -> DataFrame:
     """Per driver: the smallest driverid reachable through shared team entries, and its size."""
-    spark = results.sparkSession
-    checkpoint_dir(spark)
-    members = _memberships(results).checkpoint()
-    labels = results.select("driverid").distinct().withColumn("component", F.col("driverid"))
-    labels = labels.checkpoint()
-    for _ in range(max_iterations):
-        group_min = (members.join(labels, "driverid")
-                     .groupBy("grp").agg(F.min("component").alias("gmin")))
-        offered = (members.join(group_min, "grp")
-                   .groupBy("driverid").agg(F.min("gmin").alias("offer")))
-        updated = (labels.join(offered, "driverid", "left")
-                   .select("driverid",
-                           F.least(F.col("component"), F.coalesce(F.col("offer"), F.col("component")))
-                           .alias("component"),
-                           (F.col("offer") < F.col("component")).alias("changed"))
-                   .checkpoint())
-        labels = updated.select("driverid", "component")
-        if updated.filter(F.col("changed")).isEmpty():
-            break
+    members = _memberships(results)
+    smallest = members.groupBy("grp").agg(F.min("driverid").alias("mate"))
+    linked = connected_components(members.join(smallest, "grp"), "driverid", "mate")
+    labels = results.select("driverid").distinct().join(
+        linked.withColumnRenamed("node", "driverid"), "driverid", "left").select(
+        "driverid", F.coalesce("component", "driverid").alias("component"))
     sizes = labels.groupBy("component").agg(F.count(F.lit(1)).alias("component_size"))
     return labels.join(sizes, "component").select("driverid", "component", "component_size")
 
 
-def _iterate(state: DataFrame, step, value: str, previous: str, tolerance: float,
-             max_iterations: int) -> DataFrame:
+class NotConverging(RuntimeError):
+    """An iteration stopped coming closer to its fixed point."""
+
+
+class _Progress:
+    """Watches the change of each step; a long stretch without improvement is an error."""
+
+    def __init__(self, tolerance: float, patience: int = 100):
+        self.tolerance, self.patience = tolerance, patience
+        self.best, self.idle = math.inf, 0
+
+    def done(self, change: float | None) -> bool:
+        if change is None or change < self.tolerance:
+            return True
+        self.idle = 0 if change < self.best else self.idle + 1
+        self.best = min(self.best, change)
+        if self.idle > self.patience:
+            raise NotConverging(f"no improvement on a relative change of {self.best:.3g}")
+        return False
+
+
+def _iterate(state: DataFrame, step, value: str, previous: str, tolerance: float) -> DataFrame:
     """Apply ``step`` until the largest relative change of ``value`` is below ``tolerance``.
 
     Each step reads its input state more than once, so every new state (one
@@ -64,12 +74,11 @@ def _iterate(state: DataFrame, step, value: str, previous: str, tolerance: float
     otherwise grow with every step, and the convergence check then reads
     the stored state.
     """
-    for _ in range(max_iterations):
+    progress = _Progress(tolerance)
+    while True:
         state = step(state).checkpoint()
-        delta = state.agg(F.max(F.abs(F.col(value) - F.col(previous)) / F.col(value))).first()[0]
-        if delta is not None and delta < tolerance:
-            break
-    return state
+        if progress.done(state.agg(F.max(F.abs(F.col(value) - F.col(previous)) / F.col(value))).first()[0]):
+            return state
 
 
 def _race_entries(results: DataFrame) -> DataFrame:
@@ -79,8 +88,7 @@ def _race_entries(results: DataFrame) -> DataFrame:
             .select(*SESSION_KEY, "driverid", "position"))
 
 
-def driver_beat_rank(results: DataFrame, damping: float = 0.85, tolerance: float = 1e-9,
-                     max_iterations: int = 200) -> DataFrame:
+def driver_beat_rank(results: DataFrame, damping: float = 0.85, tolerance: float = 1e-9) -> DataFrame:
     """PageRank over 'finished behind' edges between drivers in races.
 
     ``rank`` is the stationary rank (summing to 1); ``beaten`` is the total
@@ -122,13 +130,12 @@ def driver_beat_rank(results: DataFrame, damping: float = 0.85, tolerance: float
                                       + F.coalesce(dangling, F.lit(0.0)) / n)).alias("rank")))
 
     ranks = _iterate(ranks, lambda state: step(state.select("driverid", "rank", "out_weight")),
-                     "rank", "prev_rank", tolerance, max_iterations)
+                     "rank", "prev_rank", tolerance)
     return (ranks.join(weights.select("driverid", "beaten"), "driverid")
             .select("driverid", "rank", F.col("beaten").cast("long")))
 
 
-def driver_strength_ratings(results: DataFrame, tolerance: float = 1e-7,
-                            max_iterations: int = 300) -> DataFrame:
+def driver_strength_ratings(results: DataFrame, tolerance: float = 1e-7) -> DataFrame:
     """Plackett-Luce strengths of drivers fitted to every race's finishing order.
 
     A race with finishing order p1, p2, ..., pn has probability
@@ -142,6 +149,11 @@ def driver_strength_ratings(results: DataFrame, tolerance: float = 1e-7,
     the race, so no pairs of drivers are built. Drivers finishing on the same
     place are ordered by driverid. Strengths are reported scaled to a
     geometric mean of 1, with their natural logarithm and the races counted.
+
+    Plain steps converge slowly, so every two of them are extrapolated along
+    their common direction (squared extrapolation on the log scale), which
+    reaches the same fixed point in a fraction of the steps. The fit ends when a plain
+    step changes no strength by more than ``tolerance``.
     """
     spark = results.sparkSession
     checkpoint_dir(spark)
@@ -175,9 +187,21 @@ def driver_strength_ratings(results: DataFrame, tolerance: float = 1e-7,
                          / (F.coalesce(F.col("d"), F.lit(0.0)) + 2.0 / (F.col("g") + 1.0)))
                         .alias("g")))
 
-    strength = _iterate(strength,
-                        lambda state: step(state.select("driverid", "g", "wins", "races")),
-                        "g", "g_prev", tolerance, max_iterations)
+    progress, longest = _Progress(tolerance), 4.0
+    while True:
+        once = step(strength).withColumnRenamed("g_prev", "g0").checkpoint()
+        if progress.done(once.agg(F.max(F.abs(F.col("g") - F.col("g0")) / F.col("g"))).first()[0]):
+            strength = once
+            break
+        twice = (step(once.select("driverid", "wins", "races", "g"))
+                 .join(once.select("driverid", "g0"), "driverid")
+                 .withColumn("r", F.log("g_prev") - F.log("g0"))
+                 .withColumn("v", F.log("g") - F.log("g_prev") - F.col("r")).checkpoint())
+        first, turn = twice.agg(F.sum(F.col("r") ** 2), F.sum(F.col("v") ** 2)).first()
+        reach = min(longest, max(1.0, math.sqrt(first / turn) if turn else 1.0))
+        longest = 4 * longest if reach == longest else longest
+        strength = twice.select("driverid", "wins", "races", F.exp(
+            F.log("g0") + 2 * reach * F.col("r") + reach**2 * F.col("v")).alias("g"))
     log_mean = strength.agg(F.avg(F.log("g"))).scalar()
     return strength.select(
         "driverid", F.exp(F.log("g") - log_mean).alias("strength"),

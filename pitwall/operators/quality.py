@@ -127,15 +127,15 @@ def clean_and_quarantine(raw_results: DataFrame, race_sessions: DataFrame):
     """Split raw rows into (clean rows, quarantined rows with their reasons).
 
     A clean row breaks no rule: one copy of each group of identical rows that
-    is otherwise valid. Quarantined rows carry ``reasons`` and ``copies``: the
-    further copies of a repeated row carry ``repeat``.
+    is otherwise valid. Every other row is quarantined once, with ``reasons`` and the number of copies it
+    stands for: the further copies of a valid row carry ``repeat``.
     """
     groups = classify_results(raw_results, race_sessions)
     cols = raw_results.columns
     clean = groups.filter(F.size("reasons") == 0).select(*cols)
     failing_all = groups.filter(F.size("reasons") > 0) \
         .select(*cols, "reasons", F.col("copies").alias("failing_copies"))
-    repeats = groups.filter(F.col("copies") > 1) \
+    repeats = groups.filter((F.size("reasons") == 0) & (F.col("copies") > 1)) \
         .select(*cols, F.array(F.lit("repeat")).alias("reasons"),
                 (F.col("copies") - 1).alias("failing_copies"))
     quarantine = failing_all.unionByName(repeats)

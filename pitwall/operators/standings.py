@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from pitwall.operators.current import latest_schedule
 from pitwall.operators.enrich import with_enriched
 from pitwall.schemas import SESSION_KEY
 
@@ -160,13 +161,14 @@ def grid_finish_matrix(results: DataFrame) -> DataFrame:
             .groupBy("gridposition", "position").agg(F.count(F.lit(1)).alias("results")))
 
 
-def championship_clinch(results: DataFrame) -> DataFrame:
+def championship_clinch(results: DataFrame, race_sessions: DataFrame) -> DataFrame:
     """Per series and season: the round after which the eventual champion could not be caught.
 
     The champion is the driver placed first in the final standings (ties go to
     the smallest driverid). The points still available after round r are the
     sum, over the sessions of later rounds, of the most points any driver
-    scored in that session. The title is clinched after the first round r at
+    scored in that session. A session scheduled after the newest one with results is
+    still to come and counts with the most points scored in any session of that kind in the series. The title is clinched after the first round r at
     which the champion's total exceeds every rival's total plus the points
     still available; ``clinch_round`` is NULL when it is decided only by
     tie-breaks or never before the end, and then equals the last round only if
@@ -176,8 +178,14 @@ def championship_clinch(results: DataFrame) -> DataFrame:
     champ = (final.filter(F.col("place") == 1).groupBy("series", "season")
              .agg(F.min("driverid").alias("champion")))
     progress = standings_progression(results)
-    session_max = (results.groupBy(*SESSION_KEY)
-                   .agg(F.max(F.coalesce(F.col("points"), F.lit(0.0))).alias("smax"))
+    scored = (results.groupBy(*SESSION_KEY)
+              .agg(F.max(F.coalesce(F.col("points"), F.lit(0.0))).alias("smax")))
+    usual = scored.groupBy("series", "mode_code").agg(F.max("smax").alias("smax"))
+    newest = results.agg(F.max("date")).scalar()
+    to_come = (latest_schedule(race_sessions, ["session_ts"]).filter(F.col("session_ts") > newest)
+               .join(usual, ["series", "mode_code"]).select(*SESSION_KEY, "smax")
+               .join(scored.select(*SESSION_KEY), SESSION_KEY, "left_anti"))
+    session_max = (scored.unionByName(to_come)
                    .groupBy("series", "season", "roundnumber").agg(F.sum("smax").alias("round_max")))
     later = Window.partitionBy("series", "season").orderBy("roundnumber") \
         .rowsBetween(1, Window.unboundedFollowing)

@@ -75,7 +75,8 @@ def grid_finish_matrix(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def championship_clinch(spark: SparkSession, base_dir: str) -> DataFrame:
     """The round after which each season's champion could no longer be caught."""
-    return standings.championship_clinch(_results(spark, base_dir))
+    return standings.championship_clinch(_results(spark, base_dir),
+                                         RacingTables(spark, base_dir).race_sessions)
 
 
 def driver_lap_pace(spark: SparkSession, base_dir: str) -> DataFrame:

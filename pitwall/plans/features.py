@@ -13,8 +13,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pitwall.operators import features as feat
 from pitwall.operators import snapshots as snap
+from pitwall.plans.ingest import publish_bronze
 from pitwall.session import scratch_path
 from pitwall.sources import sinks
+from pitwall.sources.catalog import load_table, table_path
 from pitwall.sources.tables import RacingTables
 
 FIRST_YEAR = 2001
@@ -73,10 +75,25 @@ def feature_snapshots(spark: SparkSession, base_dir: str, first_year: int = FIRS
 
 
 def driver_features_asof(spark: SparkSession, base_dir: str, first_year: int = FIRST_YEAR,
-                         last_year: int | None = None) -> DataFrame:
-    """Point-in-time features per reference date."""
-    return snap.driver_features_asof(RacingTables(spark, base_dir).enriched_results,
+                         last_year: int | None = None, silver_path: str | None = None) -> DataFrame:
+    """Point-in-time features per reference date, written as a table partitioned by snapshot year."""
+    silver_path = silver_path or scratch_path(spark, "driver_features_asof")
+    rows = snap.driver_features_asof(RacingTables(spark, base_dir).enriched_results,
                                      first_year, _last_year(last_year))
+    sinks.save_feature_snapshots(rows, silver_path)
+    return sinks.read_feature_snapshots(spark, silver_path)
+
+
+def driver_features_from_bronze(spark: SparkSession, base_dir: str, root: str | None = None) -> DataFrame:
+    """Publish the bronze results under ``root``, load them by name and compute the 42 features.
+
+    Feature jobs that run often read the published table, so only the
+    publication looks for current deliveries in the raw rows.
+    """
+    root = root or scratch_path(spark, "lake")
+    publish_bronze(spark, base_dir, table_path(root, "bronze", "driver_results"))
+    published = load_table(spark, "bronze", "driver_results", root)
+    return feat.driver_features(published).orderBy("driverid")
 
 
 def training_set_asof(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -91,27 +108,22 @@ def build_driver_feature_store(spark: SparkSession, base_dir: str, silver_path:
 
     Only the snapshot years present are replaced; a rerun leaves the same table.
     """
-    silver_path = silver_path or scratch_path(spark, "fs_driver_results_life")
+    silver_path = silver_path or scratch_path(spark, "driver_feature_store")
     rows = snap.feature_snapshots(RacingTables(spark, base_dir).enriched_results,
                                   first_year, _last_year(last_year))
     sinks.save_feature_snapshots(rows, silver_path)
     return sinks.read_feature_snapshots(spark, silver_path)
 
 
-def build_driver_feature_store_asof(spark: SparkSession, base_dir: str,
-                                    silver_path: str | None = None,
-                                    first_year: int = FIRST_YEAR,
-                                    last_year: int | None = None) -> DataFrame:
-    """Write the point-in-time feature table, partitioned by snapshot year."""
-    silver_path = silver_path or scratch_path(spark, "fs_driver_results_asof")
-    rows = snap.driver_features_asof(RacingTables(spark, base_dir).enriched_results,
-                                     first_year, _last_year(last_year))
-    sinks.save_feature_snapshots(rows, silver_path)
-    return sinks.read_feature_snapshots(spark, silver_path)
-
-
 def save_feature_snapshots(spark: SparkSession, base_dir: str, silver_path: str | None = None,
                            first_year: int = FIRST_YEAR,
                            last_year: int | None = None) -> DataFrame:
-    """Save point-in-time snapshot rows to a silver table and return it read back."""
-    return build_driver_feature_store_asof(spark, base_dir, silver_path, first_year, last_year)
+    """Build the point-in-time features up to and from a middle year apart, and save them as one table."""
+    silver_path = silver_path or scratch_path(spark, "feature_snapshots")
+    last_year = _last_year(last_year)
+    middle = (first_year + last_year) // 2
+    results = RacingTables(spark, base_dir).enriched_results
+    parts = [snap.driver_features_asof(results, a, b)
+             for a, b in ((first_year, middle), (middle + 1, last_year)) if a <= b]
+    sinks.save_feature_snapshots(snap.union_snapshots(*parts), silver_path)
+    return sinks.read_feature_snapshots(spark, silver_path)

@@ -55,7 +55,7 @@ def read_landed_results(spark: SparkSession, landing: str, deliveries: DataFrame
         F.element_at(parts, -3).cast("long").alias("delivery_id"),
         F.col("mode"),
         F.col("year").cast("int").alias("year"),
-        F.timestamp_micros(F.floor(F.col("date") / 1000).cast("long")).alias("date"))
+        F.timestamp_micros(F.expr("date div 1000")).alias("date"))
     for c in schemas.NAN_AS_NULL["session_results"]:
         keyed = keyed.withColumn(c, schemas.nan_to_null(c))
     if deliveries is None:

@@ -76,10 +76,19 @@ def read_session_laps(spark: SparkSession, path: str) -> DataFrame:
     return read_partitioned(spark, path, schemas.ENRICHED_LAPS)
 
 
-def save_feature_snapshots(df: DataFrame, path: str) -> None:
-    """Save dated feature rows partitioned by year of date_ref, each year sorted by date and driver."""
-    write_partitions(df.withColumn("snapshot_year", F.year("date_ref")), path,
-                     ["snapshot_year"], ["date_ref", "driverid"])
+def save_feature_snapshots(df: DataFrame, path: str, tasks: int | None = None) -> None:
+    """Save dated feature rows partitioned by year of date_ref; other years stay untouched.
+
+    Ranges of (year, date, driver) are spread over the writers, so a large year
+    is written by several tasks. Each file is sorted by date and driver, and the files of
+    a year follow each other in that order.
+    """
+    n = tasks or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    order = ["snapshot_year", "date_ref", "driverid"]
+    (df.withColumn("snapshot_year", F.year("date_ref"))
+     .repartitionByRange(n, *order).sortWithinPartitions(*order)
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("snapshot_year").parquet(path))
 
 
 def read_feature_snapshots(spark: SparkSession, path: str) -> DataFrame:
