@@ -147,9 +147,11 @@ def train(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
     the model answers the base rate. The sample is the smallest hashes of the ids, so it does not
     depend on how the tables are partitioned.
     """
-    known = labels.filter("toxic is not null").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
+    chosen = (labels.filter("doc_id is not null and toxic is not null").groupBy("doc_id")
+              .agg(F.max("toxic").alias("toxic")).orderBy(F.xxhash64("doc_id")).limit(SAMPLED_TEXTS))
     sample = (docs.filter(F.octet_length("text") <= SAMPLED_BYTES).select("doc_id", "text")
-              .join(known, "doc_id").orderBy(F.xxhash64("doc_id"), "text").limit(SAMPLED_TEXTS).toPandas())
+              .join(F.broadcast(chosen), "doc_id").dropDuplicates(["doc_id"]).toPandas()
+              .sort_values("doc_id", ignore_index=True))
     return fit(sample["text"].tolist(), sample["toxic"].to_numpy(dtype=int))
 
 
