@@ -34,7 +34,7 @@ LENGTH, GRAM = 400, 200
 LARGEST_GROUP = 20_000
 _ANCHORS = ("doc_key long, text_key long, at array<int>, before array<int>, after array<int>, "
             "hash array<long>, around array<long>")
-_CONTEXTS = "doc_key long, text_key long, at int, hash long, large boolean, before binary, after binary"
+_CONTEXTS = "doc_key long, text_key long, at int, hash long, before binary, after binary"
 _SPANS = "doc_key long, text_key long, first int, last int"
 _KEPT = "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary"
 
@@ -76,9 +76,9 @@ def _contexts(frames: Iterator[pd.DataFrame], length: int, gram: int) -> Iterato
         rows = []
         for doc_key, text_key, packed, marks in frame.itertuples(index=False):
             data = _unpacked(packed)
-            rows += [(doc_key, text_key, a, h, large, data[max(0, a - reach):a][::-1], data[a:a + length])
-                     for a, h, large in ((m["at"], m["hash"], m["large"]) for m in marks)]
-        yield pd.DataFrame(rows, columns=["doc_key", "text_key", "at", "hash", "large", "before", "after"])
+            rows += [(doc_key, text_key, a, h, data[max(0, a - reach):a][::-1], data[a:a + length])
+                     for a, h in ((mark["at"], mark["hash"]) for mark in marks)]
+        yield pd.DataFrame(rows, columns=["doc_key", "text_key", "at", "hash", "before", "after"])
 
 
 def _common(a: np.ndarray, b: np.ndarray, most: np.ndarray) -> np.ndarray:
@@ -197,21 +197,22 @@ def repeated_text(docs: DataFrame, length: int = LENGTH, gram: int = GRAM,
     nearest = group.orderBy("around")
     judged = anchors.select(
         "*", F.lag("around").over(nearest).alias("previous"), F.lead("around").over(nearest).alias("next"),
-        F.min("around").over(group).alias("low"), F.max("around").over(group).alias("high"),
-        F.count(F.lit(1)).over(group).alias("n"))
+        F.min("around").over(group).alias("low"), F.max("around").over(group).alias("high"))
     again = F.col("previous").eqNullSafe(F.col("around"))
     copies = judged.filter(again | F.col("next").eqNullSafe(F.col("around"))).select(
         *KEYS, (F.col("at") - F.col("before")).alias("first"), (F.col("at") + F.col("after")).alias("last"))
-    varied = judged.filter(~again & (F.col("low") != F.col("high")))
-    marked = varied.groupBy(*KEYS).agg(F.collect_set(F.struct(
-        "at", "hash", (F.col("n") > largest_group).alias("large"))).alias("marks"))
-    around = (rows.select(*KEYS, _packed("text").alias("packed")).join(marked, KEYS)
-              .mapInPandas(partial(_contexts, length=length, gram=gram), _CONTEXTS))
-    found = (around.filter("not large").repartition("hash").sortWithinPartitions("hash")
+    varied = judged.filter(~again & (F.col("low") != F.col("high"))).select(
+        *KEYS, "at", "hash", F.count(F.lit(1)).over(group).alias("n"))
+    packed = rows.select(*KEYS, _packed("text").alias("packed"))
+
+    def around(anchors: DataFrame) -> DataFrame:
+        marks = anchors.groupBy(*KEYS).agg(F.collect_set(F.struct("at", "hash")).alias("marks"))
+        return packed.join(marks, KEYS).mapInPandas(partial(_contexts, length=length, gram=gram), _CONTEXTS)
+
+    found = (around(varied.filter(F.col("n") <= largest_group))
+             .repartition("hash").sortWithinPartitions("hash")
              .mapInPandas(partial(_scan, length=length, gram=gram), _SPANS)).unionByName(copies)
-    if anchors.groupBy("hash").count().filter(F.col("count") > largest_group).isEmpty():
-        return found
-    windows = (around.filter("large").select(*KEYS, "at", "before", "after")
+    windows = (around(varied.filter(F.col("n") > largest_group)).select(*KEYS, "at", "before", "after")
                .mapInPandas(partial(_windows, length=length),
                             "doc_key long, text_key long, first int, h long, g long"))
     place = F.struct(*KEYS, "first")
