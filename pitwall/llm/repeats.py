@@ -32,13 +32,18 @@ from pitwall.session import scratch_path
 
 LENGTH, GRAM = 400, 200
 LARGEST_GROUP = 20_000
-_ANCHORS = ("doc_key long, text_key long, at array<int>, before array<int>, after array<int>, "
-            "hash array<long>, around array<long>")
+_ANCHORS = "doc_key long, text_key long, at array<int>, span array<long>, hash array<long>, around array<long>"
 _CONTEXTS = "doc_key long, text_key long, at int, hash long, before binary, after binary"
-_SPANS = "doc_key long, text_key long, first int, last int"
+_SPANS = "doc_key long, text_key long, span long"
+_SPAN_SHIFT = 32
 _KEPT = "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary"
 
 
+def _span(first: np.ndarray, last: np.ndarray) -> np.ndarray:
+    """First byte and end of a stretch in one number, which is far smaller in a shuffle than a pair."""
+    return first.astype(np.int64) << _SPAN_SHIFT | last
+
+
 def _bytes(text: str) -> bytes:
     return text.encode("utf-8", "surrogatepass")
 
@@ -64,8 +69,8 @@ def _anchors(frames: Iterator[pd.DataFrame], length: int, gram: int) -> Iterator
             at = window_minima(grams, length - gram + 1)
             before, after = np.minimum(at, length - gram), np.minimum(len(values) - at, length)
             around = slice_hashes(values, at - before, at + after) ^ mix(before.astype(np.uint64))
-            rows.append((at, before, after, grams[at].view(np.int64), around.view(np.int64)))
-        columns = ["at", "before", "after", "hash", "around"]
+            rows.append((at, _span(at - before, at + after), grams[at].view(np.int64), around.view(np.int64)))
+        columns = ["at", "span", "hash", "around"]
         yield pd.concat([frame, pd.DataFrame(rows, columns=columns, index=frame.index)], axis=1)
 
 
@@ -160,7 +165,7 @@ def _scan(frames: Iterator[pd.DataFrame], length: int, gram: int) -> Iterator[pd
     for frame in whole_groups(frames, "hash"):
         row, back, ahead = repeated_spans(frame["before"].tolist(), frame["after"].tolist(), length, gram)
         at = frame["at"].to_numpy()[row]
-        yield frame[["doc_key", "text_key"]].iloc[row].assign(first=at - back, last=at + ahead)
+        yield frame[["doc_key", "text_key"]].iloc[row].assign(span=_span(at - back, at + ahead))
 
 
 def _windows(frames: Iterator[pd.DataFrame], length: int) -> Iterator[pd.DataFrame]:
@@ -179,8 +184,8 @@ def repeated_text(docs: DataFrame, length: int = LENGTH, gram: int = GRAM,
                   largest_group: int = LARGEST_GROUP) -> DataFrame:
     """Byte spans of strings of ``length`` bytes or more that also start at another place.
 
-    Returns the key columns, ``first`` and ``last`` (the byte after the end) of every
-    occurrence of every group; spans may overlap. Copies within one text
+    Returns the key columns and ``span`` (the first byte times 2**32, plus the byte after
+    the end) of every occurrence of every group; spans may overlap. Copies within one text
     count, and so do repeated rows. Texts shorter than ``length``, null texts
     and empty tables have no spans.
     """
@@ -190,7 +195,7 @@ def repeated_text(docs: DataFrame, length: int = LENGTH, gram: int = GRAM,
     (rows.mapInPandas(partial(_anchors, length=length, gram=gram), _ANCHORS)
      .filter(F.size("at") > 0).write.option("compression", "zstd").parquet(path))
     anchors = spark.read.schema(_ANCHORS).parquet(path).select(
-        *KEYS, F.explode(F.arrays_zip("at", "before", "after", "hash", "around")).alias("a")).select(*KEYS, "a.*")
+        *KEYS, F.explode(F.arrays_zip("at", "span", "hash", "around")).alias("a")).select(*KEYS, "a.*")
 
     # windows keep a group on disk when it is large, and only numbers are in them
     group = Window.partitionBy("hash")
@@ -200,7 +205,7 @@ def repeated_text(docs: DataFrame, length: int = LENGTH, gram: int = GRAM,
         F.min("around").over(group).alias("low"), F.max("around").over(group).alias("high"))
     again = F.col("previous").eqNullSafe(F.col("around"))
     copies = judged.filter(again | F.col("next").eqNullSafe(F.col("around"))).select(
-        *KEYS, (F.col("at") - F.col("before")).alias("first"), (F.col("at") + F.col("after")).alias("last"))
+        *KEYS, "span")
     varied = judged.filter(~again & (F.col("low") != F.col("high"))).select(
         *KEYS, "at", "hash", F.count(F.lit(1)).over(group).alias("n"))
     packed = rows.select(*KEYS, _packed("text").alias("packed"))
@@ -217,8 +222,9 @@ def repeated_text(docs: DataFrame, length: int = LENGTH, gram: int = GRAM,
                             "doc_key long, text_key long, first int, h long, g long"))
     place = F.struct(*KEYS, "first")
     shared = windows.groupBy("h", "g").agg(F.min(place).alias("a"), F.max(place).alias("b")).filter("a != b")
+    first = F.col("first").cast("long")
     return found.unionByName(windows.join(shared, ["h", "g"]).select(
-        *KEYS, "first", (F.col("first") + length).alias("last")))
+        *KEYS, (F.shiftleft(first, _SPAN_SHIFT) + first + length).alias("span")))
 
 
 def _cut(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -227,7 +233,7 @@ def _cut(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for packed, spans in zip(frame["packed"], frame["spans"]):
             data, kept, end, removed, runs = _unpacked(packed), [], 0, 0, 0
             for span in spans if spans is not None else ():
-                first, last = span["first"], span["last"]
+                first, last = int(span) >> _SPAN_SHIFT, int(span) & ((1 << _SPAN_SHIFT) - 1)
                 if first > end or not runs:
                     kept.append(data[end:first])
                     runs += 1
@@ -247,6 +253,6 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH, gram: int = GRAM,
     remaining bytes; a cut may fall inside a character.
     """
     spans = repeated_text(docs, length, gram, largest_group).groupBy(*KEYS).agg(
-        F.sort_array(F.collect_set(F.struct("first", "last"))).alias("spans")).checkpoint()
+        F.sort_array(F.collect_set("span")).alias("spans")).checkpoint()
     rows = texts(docs).select("doc_id", *KEYS, _packed("text").alias("packed"))
     return rows.join(spans, KEYS, "left").select("doc_id", "packed", "spans").mapInPandas(_cut, _KEPT)
