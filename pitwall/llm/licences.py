@@ -68,16 +68,22 @@ def _notice_blocks(words: DataFrame, notices: dict[str, str], containment: float
     table = F.broadcast(words.sparkSession.createDataFrame(
         lookups, "word string, label string, rank int, needed int, width int, notice array<string>"))
     rare = F.lit(sorted({row[0] for row in lookups}))
-    places = F.filter(F.transform("words", lambda word, at: F.struct(word.alias("word"), at.alias("at"))),
-                      lambda place: F.array_contains(rare, place["word"]))
-    near = (words.filter(F.arrays_overlap("words", rare)).select(*KEYS, "words", F.explode(places).alias("p"))
-            .select(*KEYS, "words", "p.*").join(table, "word"))
+    # each place carries only the words that its blocks can reach, however long the text is
+    reach = 2 * max((row[4] for row in lookups), default=1)
+
+    def place(word: Column, at: Column) -> Column:
+        return F.struct(word.alias("word"), at.alias("at"), F.greatest(at - reach, F.lit(0)).alias("from"))
+
+    places = F.transform(
+        F.filter(F.transform("words", place), lambda p: F.array_contains(rare, p["word"])),
+        lambda p: p.withField("words", F.slice("words", p["from"] + 1, F.lit(2 * reach))))
+    near = (words.filter(F.arrays_overlap("words", rare)).select(*KEYS, F.explode(places).alias("p"))
+            .select(*KEYS, "p.*").join(table, "word"))
     # blocks are two notices wide and overlap by one, so every stretch of a notice's width is inside one
     step = F.floor(F.col("at") / F.col("width")).cast("int")
     blocks = near.select(*KEYS, "label", "rank", "needed", "notice", F.explode(F.array(step - 1, step)).alias("b"),
-                         "width", "words").filter("b >= 0 or b = -1 and size(words) <= width")
-    block = F.array_distinct(F.slice("words", F.greatest(F.col("b"), F.lit(0)) * F.col("width") + 1,
-                                     2 * F.col("width")))
+                         "width", "from", "words").filter("b >= 0")
+    block = F.array_distinct(F.slice("words", F.col("b") * F.col("width") - F.col("from") + 1, 2 * F.col("width")))
     shared = F.size(F.array_intersect("block", "notice"))
     return (blocks.withColumn("block", block)
             .filter((F.size("block") >= F.col("needed")) & (F.size("notice") - F.col("rank") >= F.col("needed")))
