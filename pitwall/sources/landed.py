@@ -7,8 +7,9 @@ the provider's columns under their own capitalisation plus the session name
 (``Mode``), its ``Year`` and ``Date``, the latter as pandas nanoseconds; the
 session key exists only in the file name.
 
-The reader applies a declared schema (names match case-insensitively, the
-nanosecond time is read as a long and converted to a microsecond timestamp),
+The reader reads each file under its own number types and casts them to a
+declared schema (names match case-insensitively, the nanosecond time is read as
+a long and converted to a microsecond timestamp),
 takes the key from each file's path, turns NaN into NULL, and skips files
 that cannot be decoded. Joined with the landing manifest it also gains each
 delivery's ``landed_at``, and the manifest's declared key replaces the one in
@@ -17,11 +18,14 @@ a file name that disagrees with it (``session_file_key`` lists such files).
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from pitwall import schemas
+from pitwall.sources.footers import read_by_types
 
 _PROVIDER = [f for f in schemas.SESSION_RESULTS.fields
              if f.name not in (*schemas.SESSION_KEY, "delivery_id", "landed_at")]
@@ -39,12 +43,17 @@ _NAME = r"^(\d+)_(\d+)_([^./]+)\.parquet$"
 def read_landed_results(spark: SparkSession, landing: str, deliveries: DataFrame | None = None,
                         tolerant: bool = True) -> DataFrame:
     """Rows of every decodable landed result file, keyed by the session in its name."""
-    raw = (spark.read.schema(LANDED_RESULT_FILE)
-           .option("recursiveFileLookup", "true")
-           .option("pathGlobFilter", "*.parquet")
-           .option("ignoreCorruptFiles", "true" if tolerant else "false")
-           .parquet(landing))
-    parts = F.split(F.col("_metadata.file_path"), "/")
+    if tolerant:
+        declared = [F.col(f.name).cast(f.dataType) for f in LANDED_RESULT_FILE.fields]
+        raw = reduce(DataFrame.unionByName,
+                     [part.select(*declared, "file_path") for part in read_by_types(spark, landing, LANDED_RESULT_FILE)],
+                     schemas.empty_frame(spark, T.StructType([*LANDED_RESULT_FILE.fields,
+                                                              T.StructField("file_path", T.StringType())])))
+    else:
+        raw = (spark.read.schema(LANDED_RESULT_FILE).option("recursiveFileLookup", "true")
+               .option("pathGlobFilter", "*.parquet").parquet(landing)
+               .select("*", F.col("_metadata.file_path").alias("file_path")))
+    parts = F.split("file_path", "/")
     name = F.element_at(parts, -1)
     keyed = raw.select(
         F.element_at(parts, -2).alias("series"),

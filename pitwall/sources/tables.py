@@ -10,13 +10,14 @@ lenient variant for result deliveries.
 
 from __future__ import annotations
 
-from functools import cached_property
+from functools import cached_property, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pitwall import schemas
 from pitwall.operators.enrich import enrich_laps, enrich_results
+from pitwall.sources.footers import read_by_types
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
@@ -27,56 +28,54 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(hpath)
 
 
+def _strict(spark: SparkSession, path: str) -> DataFrame:
+    """All files of a dataset with the columns of every one; types that disagree fail."""
+    return spark.read.option("mergeSchema", "true").parquet(path)
+
+
+def _tolerant(spark: SparkSession, path: str, schema, nan_columns: tuple[str, ...]) -> DataFrame:
+    """The declared columns of every decodable file, each read under its own number types."""
+    empty = schemas.empty_frame(spark, schema)
+    if not path_exists(spark, path):
+        return empty
+    parts = [schemas.conform(part.drop("file_path"), schema, nan_columns)
+             for part in read_by_types(spark, path, schema)]
+    return reduce(DataFrame.unionByName, parts) if parts else empty
+
+
 def scan_results(spark: SparkSession, path: str) -> DataFrame:
     """Every landed result row, typed, names lower-cased, NaN places and points as NULL."""
-    return schemas.conform(spark.read.parquet(path), schemas.SESSION_RESULTS,
+    return schemas.conform(_strict(spark, path), schemas.SESSION_RESULTS,
                            schemas.NAN_AS_NULL["session_results"])
 
 
 def scan_laps(spark: SparkSession, path: str) -> DataFrame:
     """Every landed lap row, typed, NaN running place as NULL, provider columns kept."""
-    return schemas.conform(spark.read.parquet(path), schemas.SESSION_LAPS,
+    return schemas.conform(_strict(spark, path), schemas.SESSION_LAPS,
                            schemas.NAN_AS_NULL["session_laps"])
 
 
 def scan_race_sessions(spark: SparkSession, path: str) -> DataFrame:
     """Every published schedule row, all versions and repeats."""
-    return schemas.conform(spark.read.parquet(path), schemas.RACE_SESSIONS)
+    return schemas.conform(_strict(spark, path), schemas.RACE_SESSIONS)
 
 
 def scan_deliveries(spark: SparkSession, path: str) -> DataFrame:
     """The landing manifest, one row per landed file."""
-    return schemas.conform(spark.read.parquet(path), schemas.DELIVERIES)
+    return schemas.conform(_strict(spark, path), schemas.DELIVERIES)
 
 
 def scan_results_tolerant(spark: SparkSession, path: str) -> DataFrame:
     """Result rows read leniently: corrupt files are skipped, a missing location is empty.
 
-    Files that cannot be decoded are dropped by ``ignoreCorruptFiles``; which
-    deliveries that affected is reported by :func:`unreadable_deliveries`. The
-    declared schema is applied on read (names match case-insensitively), so a
-    corrupt file can never be the one the schema is inferred from.
+    Which deliveries gave no rows is reported by :func:`unreadable_deliveries`.
     """
-    if not path_exists(spark, path):
-        return schemas.empty_frame(spark, schemas.SESSION_RESULTS)
-    raw = (spark.read
-           .schema(schemas.SESSION_RESULTS)
-           .option("ignoreCorruptFiles", "true")
-           .option("ignoreMissingFiles", "true")
-           .parquet(path))
-    return schemas.conform(raw, schemas.SESSION_RESULTS, schemas.NAN_AS_NULL["session_results"])
+    return _tolerant(spark, path, schemas.SESSION_RESULTS, schemas.NAN_AS_NULL["session_results"])
 
 
 def scan_laps_tolerant(spark: SparkSession, path: str) -> DataFrame:
-    """Lap rows read leniently: undecodable files skipped, a missing location empty."""
-    if not path_exists(spark, path):
-        return schemas.empty_frame(spark, schemas.SESSION_LAPS)
-    raw = (spark.read
-           .schema(schemas.SESSION_LAPS)
-           .option("ignoreCorruptFiles", "true")
-           .option("ignoreMissingFiles", "true")
-           .parquet(path))
-    return schemas.conform(raw, schemas.SESSION_LAPS, schemas.NAN_AS_NULL["session_laps"])
+    """Lap rows read leniently: corrupt files are skipped, a missing location is empty."""
+    return _tolerant(spark, path, schemas.SESSION_LAPS, schemas.NAN_AS_NULL["session_laps"])
 
 
 def unreadable_deliveries(deliveries: DataFrame, rows: DataFrame, dataset: str) -> DataFrame:

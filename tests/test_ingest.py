@@ -141,6 +141,27 @@ def test_tolerant_scan_skips_corrupt_file(spark, sf_dir, tmp_out):
         src.scan_results(spark, folder).count()
 
 
+def test_tolerant_scan_reads_files_of_other_number_types(spark, sf_dir, tmp_out):
+    landed = spark.read.parquet(os.path.join(sf_dir, "session_results.parquet"))
+    folder = os.path.join(tmp_out, "mixed")
+    odd = F.col("roundnumber") % 2 == 1
+    landed.filter(odd).write.parquet(f"{folder}/a")
+    (landed.filter(~odd).withColumn("season", F.col("season").cast("long"))
+     .withColumn("laps", F.col("laps").cast("long")).write.parquet(f"{folder}/b"))
+    read = src.scan_results_tolerant(spark, folder)
+    assert read.schema == schemas.SESSION_RESULTS
+    assert read.count() == len(read.collect()) == landed.count()
+    assert_same(read, duck(sf_dir), src.SCAN_RESULTS_SQL)
+
+
+def test_strict_scan_keeps_columns_that_only_some_files_have(spark, sf_dir, tmp_out):
+    landed = spark.read.parquet(os.path.join(sf_dir, "session_results.parquet"))
+    path = os.path.join(tmp_out, "extra")
+    landed.write.parquet(path)
+    landed.withColumn("tyre", F.lit("soft")).write.mode("append").parquet(path)
+    assert src.scan_results(spark, path).filter("tyre = 'soft'").count() == landed.count()
+
+
 def test_tolerant_lap_scan(spark, sf_dir, tmp_out):
     assert_same(ingest.scan_laps_tolerant(spark, sf_dir), duck(sf_dir), src.SCAN_LAPS_SQL)
     assert src.scan_laps_tolerant(spark, os.path.join(tmp_out, "nowhere")).count() == 0
