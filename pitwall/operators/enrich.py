@@ -23,7 +23,8 @@ _RESULT_SCHEDULE = ["session_name", "session_ts", "officialeventname", "eventnam
 _LAP_SCHEDULE = ["event_date", "eventname", "location", "country", "published_at"]
 
 
-def _result_schedule(race_sessions: DataFrame) -> DataFrame:
+def result_schedule(race_sessions: DataFrame) -> DataFrame:
+    """The attributes that results take from each session's current schedule row."""
     return latest_schedule(race_sessions, _RESULT_SCHEDULE).select(
         *SESSION_KEY,
         F.col("session_name").alias("mode"),
@@ -55,7 +56,7 @@ def _lap_columns(laps: DataFrame) -> list:
 
 def join_schedule_to_results(results: DataFrame, race_sessions: DataFrame) -> DataFrame:
     """Append the schedule columns to result rows that are already current."""
-    schedule = bounded_broadcast(_result_schedule(race_sessions))
+    schedule = bounded_broadcast(result_schedule(race_sessions))
     return results.join(schedule, SESSION_KEY, "inner").select(*_result_columns(results))
 
 
@@ -73,7 +74,7 @@ def enrich_results(session_results: DataFrame, race_sessions: DataFrame) -> Data
     broadcast after a size check, so the result rows are filtered and
     enriched where they are scanned.
     """
-    versions = _current_versions(session_results, _result_schedule(race_sessions))
+    versions = _current_versions(session_results, result_schedule(race_sessions))
     return (session_results.join(versions, [*SESSION_KEY, "delivery_id"], "inner")
             .select(*_result_columns(session_results)))
 

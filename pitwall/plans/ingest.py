@@ -21,6 +21,7 @@ from pitwall.operators.current import current_deliveries
 from pitwall.schemas import SESSION_KEY
 from pitwall.session import checkpoint_dir, scratch_path
 from pitwall.sources import sinks
+from pitwall.sources.bronze import follow_schedule
 from pitwall.sources import tables as src
 from pitwall.sources.tables import RacingTables, path_exists
 
@@ -257,8 +258,8 @@ def publish_results(spark: SparkSession, results: DataFrame, race_sessions: Data
                     deliveries: DataFrame, bronze_path: str) -> Publication:
     """Publish each session's latest readable result delivery into bronze.
 
-    Sessions whose stored delivery is already the latest are left untouched,
-    so publishing the same deliveries again changes nothing.
+    Sessions whose stored delivery is already the latest are left untouched unless their
+    schedule row has changed, so publishing the same tables again changes nothing.
     """
     from pitwall.operators.enrich import join_schedule_to_results
     from pitwall.operators.current import current_rows
@@ -268,6 +269,7 @@ def publish_results(spark: SparkSession, results: DataFrame, race_sessions: Data
     rows = join_schedule_to_results(current_rows(results), race_sessions) \
         .join(replace, SESSION_KEY, "left_semi")
     sinks.write_session_results(rows, bronze_path)
+    replace = replace.union(follow_schedule(spark, race_sessions, bronze_path))
     unreadable = src.unreadable_deliveries(deliveries, results, "results")
     pending = (unreadable.join(incoming.select(*SESSION_KEY), SESSION_KEY, "left_anti")
                .groupBy(*SESSION_KEY)

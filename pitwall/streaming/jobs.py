@@ -22,16 +22,19 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from pitwall.operators.current import current_deliveries, current_rows
+from pitwall.operators.current import current_rows
 from pitwall.operators.enrich import join_schedule_to_results, with_enriched
 from pitwall.operators.laps import is_clean
 from pitwall.operators.quality import COMPARED
 from pitwall import schemas
 from pitwall.schemas import SESSION_KEY
+from pitwall.session import checkpoint_dir
 from pitwall.sources import sinks
+from pitwall.sources.bronze import BATCH, DELIVERED, PUBLISHED, follow_schedule
 from pitwall.sources.tables import path_exists
 from pitwall.streaming.state import merge_sessions, run_until_caught_up, stored_sessions
 
+
 def _version():
     return F.struct("landed_at", "delivery_id")
 
@@ -43,31 +46,62 @@ def _scheduled(race_sessions: DataFrame) -> DataFrame:
 # --------------------------------------------------------------------------- bronze
 
 
-def publish_batch(spark: SparkSession, batch: DataFrame, race_sessions: DataFrame,
-                  bronze_path: str) -> None:
-    """Upsert one batch of result rows into bronze: newer readable deliveries replace their session."""
-    from pitwall.plans.ingest import sessions_to_replace
+def _with_batch(stored: DataFrame, rows: DataFrame, batch_id: int) -> DataFrame:
+    """Stored rows and a batch's rows together; what an earlier attempt of the batch stored is replaced."""
+    this = F.lit(batch_id).cast("long")
+    return stored.filter(~F.col("batch_id").eqNullSafe(this)).unionByName(rows.withColumn("batch_id", this))
+
+
+def _held_results(spark: SparkSession, bronze_path: str, waiting_path: str,
+                  touched: DataFrame | None = None) -> DataFrame:
+    """Result rows as delivered: published ones, and those of sessions that wait for the schedule."""
+    published = stored_sessions(spark, bronze_path, PUBLISHED, touched)
+    waiting = stored_sessions(spark, waiting_path, DELIVERED, touched)
+    return published.select(*DELIVERED.fieldNames()).unionByName(
+        waiting.join(published.select(*SESSION_KEY).distinct(), SESSION_KEY, "left_anti")
+        .select(*DELIVERED.fieldNames()))
+
 
-    incoming = current_deliveries(batch)
-    replace = sessions_to_replace(spark, incoming, bronze_path)
-    rows = join_schedule_to_results(current_rows(batch).join(replace, SESSION_KEY, "left_semi"),
-                                    race_sessions)
-    sinks.write_session_results(rows, bronze_path)
+def publish_batch(spark: SparkSession, batch: DataFrame, race_sessions: DataFrame,
+                  bronze_path: str, waiting_path: str, batch_id: int) -> None:
+    """Upsert one batch of result rows: each touched session keeps its latest readable delivery.
+
+    A delivery may be spread over batches. Sessions not yet scheduled are kept aside.
+    """
+    checkpoint_dir(spark)
+    rows = batch.select(*schemas.SESSION_RESULTS.fieldNames())
+    stored = _held_results(spark, bronze_path, waiting_path, rows.select(*SESSION_KEY).distinct())
+    latest = current_rows(_with_batch(stored, rows, batch_id)).checkpoint()
+    sinks.write_session_results(join_schedule_to_results(latest, race_sessions), bronze_path)
+    unscheduled = latest.join(_scheduled(race_sessions), SESSION_KEY, "left_anti").select(*DELIVERED.fieldNames())
+    if not unscheduled.isEmpty():
+        sinks.write_partitions(unscheduled, waiting_path, SESSION_KEY)
+
+
+def publish_waiting(spark: SparkSession, race_sessions: DataFrame, bronze_path: str, waiting_path: str) -> None:
+    """Publish the sessions that have been scheduled since their results landed."""
+    if path_exists(spark, waiting_path):
+        published = stored_sessions(spark, bronze_path, PUBLISHED).select(*SESSION_KEY).distinct()
+        rows = (stored_sessions(spark, waiting_path, DELIVERED).join(published, SESSION_KEY, "left_anti")
+                .select(*DELIVERED.fieldNames()).checkpoint())
+        sinks.write_session_results(join_schedule_to_results(rows, race_sessions), bronze_path)
 
 
 def publish_deliveries(spark: SparkSession, stream: DataFrame, race_sessions: DataFrame,
-                       bronze_path: str, checkpoint_path: str) -> DataFrame:
+                       bronze_path: str, waiting_path: str, checkpoint_path: str) -> DataFrame:
     """Publish landed result deliveries into bronze; return bronze."""
     def handle(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
         try:
-            publish_batch(spark, batch, race_sessions, bronze_path)
+            publish_batch(spark, batch, race_sessions, bronze_path, waiting_path, batch_id)
         finally:
             batch.unpersist()
 
     run_until_caught_up(stream, handle, checkpoint_path)
+    publish_waiting(spark, race_sessions, bronze_path, waiting_path)
     if not path_exists(spark, bronze_path):
         return schemas.empty_frame(spark, schemas.ENRICHED_RESULTS)
+    follow_schedule(spark, race_sessions, bronze_path)
     return sinks.read_session_results(spark, bronze_path)
 
 
@@ -80,6 +114,7 @@ POINTS_STATE = T.StructType([
     T.StructField("points", T.DoubleType()),
     T.StructField("landed_at", T.TimestampType()),
     T.StructField("delivery_id", T.LongType()),
+    BATCH,
 ])
 
 
@@ -89,15 +124,13 @@ def _latest_version_only(rows: DataFrame) -> DataFrame:
             .filter(_version() == F.col("v")).drop("v"))
 
 
-def points_batch(spark: SparkSession, batch: DataFrame, race_sessions: DataFrame,
-                 state_path: str) -> None:
+def points_batch(spark: SparkSession, batch: DataFrame, state_path: str, batch_id: int) -> None:
     """Merge one batch into the per-session driver contributions, latest delivery winning."""
     contributions = (current_rows(batch)
-                     .join(_scheduled(race_sessions), SESSION_KEY, "left_semi")
                      .groupBy(*SESSION_KEY, "driverid", "landed_at", "delivery_id")
                      .agg(F.sum("points").alias("points")))
     merge_sessions(spark, state_path, POINTS_STATE, contributions,
-                   lambda stored, new: _latest_version_only(stored.unionByName(new)))
+                   lambda stored, new: _latest_version_only(_with_batch(stored, new, batch_id)))
 
 
 def driver_points_totals(state: DataFrame) -> DataFrame:
@@ -111,10 +144,10 @@ def driver_points(spark: SparkSession, stream: DataFrame, race_sessions: DataFra
                   state_path: str, checkpoint_path: str) -> DataFrame:
     """Maintain driver point totals from landed result deliveries; return the totals."""
     def handle(batch: DataFrame, batch_id: int) -> None:
-        points_batch(spark, batch, race_sessions, state_path)
+        points_batch(spark, batch, state_path, batch_id)
 
     run_until_caught_up(stream, handle, checkpoint_path)
-    return driver_points_totals(stored_sessions(spark, state_path, POINTS_STATE))
+    return driver_points_totals(stored_sessions(spark, state_path, POINTS_STATE, _scheduled(race_sessions)))
 
 
 # --------------------------------------------------------------------------- lap windows
@@ -164,10 +197,8 @@ def lap_windows(laps: DataFrame, minutes: int = 10) -> DataFrame:
                     F.col("w.end").alias("window_end"), "car_laps", "clean_laps", "mean_clean_ms"))
 
 
-def lap_windows_batch(spark: SparkSession, batch: DataFrame, race_sessions: DataFrame,
-                      lap_state_path: str, window_path: str) -> None:
-    laps = (batch.join(_scheduled(race_sessions), SESSION_KEY, "left_semi")
-            .select(*LAP_STATE.fieldNames()))
+def lap_windows_batch(spark: SparkSession, batch: DataFrame, lap_state_path: str, window_path: str) -> None:
+    laps = batch.select(*LAP_STATE.fieldNames())
     merged = merge_sessions(spark, lap_state_path, LAP_STATE, laps,
                             lambda stored, new: _latest_lap_versions(stored.unionByName(new)))
     sinks.write_partitions(lap_windows(merged), window_path, SESSION_KEY)
@@ -177,10 +208,10 @@ def lap_pace_windows(spark: SparkSession, stream: DataFrame, race_sessions: Data
                      lap_state_path: str, window_path: str, checkpoint_path: str) -> DataFrame:
     """Maintain ten-minute lap pace windows per session from landed laps; return the windows."""
     def handle(batch: DataFrame, batch_id: int) -> None:
-        lap_windows_batch(spark, batch, race_sessions, lap_state_path, window_path)
+        lap_windows_batch(spark, batch, lap_state_path, window_path)
 
     run_until_caught_up(stream, handle, checkpoint_path)
-    return stored_sessions(spark, window_path, WINDOW_STATE)
+    return stored_sessions(spark, window_path, WINDOW_STATE, _scheduled(race_sessions))
 
 
 # --------------------------------------------------------------------------- corrections
@@ -237,14 +268,15 @@ def corrections(history: DataFrame) -> DataFrame:
                     .alias("changed_drivers")))
 
 
+def _one_per_driver(rows: DataFrame) -> DataFrame:
+    return (rows.groupBy(*SESSION_KEY, "delivery_id", "landed_at", "driverid")
+            .agg(*[F.first(c).alias(c) for c in COMPARED]))
+
+
 def corrections_batch(spark: SparkSession, batch: DataFrame, history_path: str,
                       corrections_path: str) -> None:
-    rows = (batch.groupBy(*SESSION_KEY, "delivery_id", "landed_at", "driverid")
-            .agg(*[F.first(c).alias(c) for c in COMPARED]))
-    merged = merge_sessions(
-        spark, history_path, HISTORY_STATE, rows,
-        lambda stored, new: stored.join(new.select("delivery_id").distinct(), "delivery_id",
-                                        "left_anti").unionByName(new))
+    merged = merge_sessions(spark, history_path, HISTORY_STATE, _one_per_driver(batch),
+                            lambda stored, new: _one_per_driver(stored.unionByName(new)))
     sinks.write_partitions(corrections(merged), corrections_path, SESSION_KEY)
 
 

@@ -9,8 +9,12 @@ from pyspark.sql import functions as F
 from oracle import assert_same, duck
 from pitwall.operators import enrich, snapshots
 from pitwall.plans import streams
+from pitwall.plans.ingest import publish_results
+from pitwall.schemas import SESSION_KEY
+from pitwall.sources import sinks
 from pitwall.sources.tables import RacingTables
 from pitwall.streaming import jobs
+from pitwall.streaming.state import stored_sessions
 from pitwall.streaming.sources import lap_stream, result_stream
 
 
@@ -50,7 +54,7 @@ def test_publish_survives_restart(spark, landed, tmp_out):
     for upto in (2, 6, 6):
         _stage(os.path.join(root, "results"), landing, upto)
         out = jobs.publish_deliveries(spark, result_stream(spark, landing + "/*", max_files=2),
-                                      sessions, bronze, ckpt)
+                                      sessions, bronze, bronze + "_waiting", ckpt)
     assert_same(out, duck(base), enrich.ENRICHED_RESULTS_SQL)
 
 
@@ -88,6 +92,34 @@ def test_late_corrections_after_restart(spark, landed, tmp_out):
     assert_same(out, duck(base), jobs.STREAM_LATE_CORRECTIONS_SQL)
 
 
+def test_replayed_split_and_early_deliveries_equal_the_batch_result(spark, tmp_out):
+    base = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    t = RacingTables(spark, base)
+    bronze, waiting, points = (os.path.join(tmp_out, p) for p in ("bronze", "waiting", "points"))
+    first = F.crc32("driverid") % 2 == 0
+    unscheduled = t.race_sessions.filter("roundnumber > 2")
+    for batch_id, part in ((0, first), (0, first), (1, ~first), (1, ~first)):
+        batch = t.session_results.filter(part)
+        jobs.publish_batch(spark, batch, unscheduled, bronze, waiting, batch_id)
+        jobs.points_batch(spark, batch, points, batch_id)
+    jobs.publish_waiting(spark, t.race_sessions, bronze, waiting)
+    assert_same(sinks.read_session_results(spark, bronze), duck(base), enrich.ENRICHED_RESULTS_SQL)
+    totals = jobs.driver_points_totals(stored_sessions(
+        spark, points, jobs.POINTS_STATE, t.race_sessions.select(*SESSION_KEY).distinct()))
+    assert_same(totals, duck(base), jobs.STREAM_DRIVER_POINTS_SQL)
+
+
+def test_a_reschedule_reaches_published_results(spark, tmp_out):
+    base = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    t = RacingTables(spark, base)
+    bronze = os.path.join(tmp_out, "bronze")
+    earlier = t.race_sessions.withColumn("session_ts", F.col("session_ts") - F.expr("interval 400 days"))
+    publish_results(spark, t.session_results, earlier, t.deliveries, bronze)
+    moved = publish_results(spark, t.session_results.limit(0), t.race_sessions, t.deliveries, bronze)
+    assert moved.replaced.count() > 0
+    assert_same(moved.bronze, duck(base), enrich.ENRICHED_RESULTS_SQL)
+
+
 @pytest.mark.parametrize("job,sql", [
     ("stream_publish_deliveries", enrich.ENRICHED_RESULTS_SQL),
     ("stream_driver_points", jobs.STREAM_DRIVER_POINTS_SQL),
