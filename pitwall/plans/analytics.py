@@ -6,12 +6,15 @@ returns a lazy DataFrame built from the enriched (current) results and laps.
 
 from __future__ import annotations
 
+import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 
-from pitwall.operators import approx, graph, laps, models, standings
+from pitwall.operators import approx, battles, effects, graph, history, laps, models, standings
 from pitwall.operators import features as feat
 from pitwall.operators import snapshots as snap
-from pitwall.session import scratch_path
+from pitwall.session import checkpoint_dir, scratch_path
+from pitwall.sources import sinks
 from pitwall.sources.tables import RacingTables
 
 
@@ -186,3 +189,44 @@ def podium_model(spark: SparkSession, base_dir: str, model_path: str | None = No
 def driver_style_clusters(spark: SparkSession, base_dir: str) -> DataFrame:
     """Drivers clustered by career profile."""
     return models.driver_style_clusters(feat.driver_features(_results(spark, base_dir)))
+
+
+def overtakes(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every pass in every session, and whether a pit stop was involved."""
+    return battles.overtakes(_laps(spark, base_dir))
+
+
+def undercuts(spark: SparkSession, base_dir: str, window: int = battles.UNDERCUT_WINDOW) -> DataFrame:
+    """Attempts to pass the car ahead by pitting first, with the time gained."""
+    return battles.undercuts(_laps(spark, base_dir), window)
+
+
+def driver_car_effects(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How much of each driver's race results is their own and how much the car's."""
+    checkpoint_dir(spark)
+    return effects.driver_car_effects(_results(spark, base_dir))
+
+
+def forecast_remaining_races(spark: SparkSession, base_dir: str, as_of: datetime.date | None = None) -> DataFrame:
+    """Podium chances in the races still to come, from results before ``as_of`` (default: today, UTC)."""
+    checkpoint_dir(spark)
+    as_of = as_of or datetime.datetime.now(datetime.timezone.utc).date()
+    return models.forecast_remaining_races(_results(spark, base_dir), RacingTables(spark, base_dir).race_sessions,
+                                           as_of)
+
+
+def results_history(spark: SparkSession, base_dir: str, path: str | None = None) -> DataFrame:
+    """Every state of each driver's result and when it was current, stored by season.
+
+    ``history.results_known_at`` reads the results of any past moment from it.
+    """
+    path = path or scratch_path(spark, "results_history")
+    rows = history.results_history(RacingTables(spark, base_dir).session_results)
+    sinks.write_ranges(rows, path, "season", ["series", "roundnumber", "driverid"])
+    return sinks.read_partitioned(spark, path, history.HISTORY_SCHEMA)
+
+
+def published_objects(spark: SparkSession, base_dir: str, prefix: str = "bronze") -> DataFrame:
+    """Which landed file each destination key holds after uploading all of them."""
+    t = RacingTables(spark, base_dir)
+    return history.published_objects(t.deliveries, t.session_results, t.session_laps, prefix)

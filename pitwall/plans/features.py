@@ -11,6 +11,7 @@ import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from pitwall.operators import drift
 from pitwall.operators import features as feat
 from pitwall.operators import snapshots as snap
 from pitwall.plans.ingest import publish_bronze
@@ -127,3 +128,19 @@ def save_feature_snapshots(spark: SparkSession, base_dir: str, silver_path: str
              for a, b in ((first_year, middle), (middle + 1, last_year)) if a <= b]
     sinks.save_feature_snapshots(snap.union_snapshots(*parts), silver_path)
     return sinks.read_feature_snapshots(spark, silver_path)
+
+
+def championship_feature_store(spark: SparkSession, base_dir: str, root: str | None = None,
+                               first_season: int = FIRST_YEAR) -> DataFrame:
+    """Season-end features per series and across all series, from published results, as one silver table."""
+    root = root or scratch_path(spark, "lake")
+    publish_bronze(spark, base_dir, table_path(root, "bronze", "driver_results"))
+    rows = snap.championship_features(load_table(spark, "bronze", "driver_results", root), first_season)
+    path = table_path(root, "silver", "championship_features")
+    sinks.write_ranges(rows, path, "season", ["series", "driverid"])
+    return sinks.read_partitioned(spark, path, sinks.CHAMPIONSHIP_SCHEMA)
+
+
+def feature_drift(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per feature and year, how far its distribution over race entries moved since the year before."""
+    return drift.feature_drift(training_set_asof(spark, base_dir))

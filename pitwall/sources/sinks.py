@@ -26,6 +26,10 @@ SNAPSHOT_SCHEMA = T.StructType(
     [T.StructField("date_ref", T.DateType()), T.StructField("driverid", T.StringType())]
     + FEATURE_FIELDS)
 
+CHAMPIONSHIP_SCHEMA = T.StructType(
+    [T.StructField("series", T.StringType()), T.StructField("season", T.IntegerType())]
+    + SNAPSHOT_SCHEMA.fields)
+
 
 def write_partitions(df: DataFrame, path: str, partition_cols: list[str],
                      sort_cols: list[str] | None = None, tasks: int | None = None) -> None:
@@ -76,19 +80,22 @@ def read_session_laps(spark: SparkSession, path: str) -> DataFrame:
     return read_partitioned(spark, path, schemas.ENRICHED_LAPS)
 
 
-def save_feature_snapshots(df: DataFrame, path: str, tasks: int | None = None) -> None:
-    """Save dated feature rows partitioned by year of date_ref; other years stay untouched.
+def write_ranges(df: DataFrame, path: str, partition: str, order: list[str], tasks: int | None = None) -> None:
+    """Replace the values of ``partition`` present in ``df``; others stay untouched.
 
-    Ranges of (year, date, driver) are spread over the writers, so a large year
-    is written by several tasks. Each file is sorted by date and driver, and the files of
-    a year follow each other in that order.
+    Ranges of ``partition`` and ``order`` are spread over the writers, so a large partition
+    is written by several tasks. Each file is sorted, and the files of a partition follow each other.
     """
     n = tasks or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    order = ["snapshot_year", "date_ref", "driverid"]
-    (df.withColumn("snapshot_year", F.year("date_ref"))
-     .repartitionByRange(n, *order).sortWithinPartitions(*order)
+    (df.repartitionByRange(n, partition, *order).sortWithinPartitions(partition, *order)
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("snapshot_year").parquet(path))
+     .partitionBy(partition).parquet(path))
+
+
+def save_feature_snapshots(df: DataFrame, path: str, tasks: int | None = None) -> None:
+    """Save dated feature rows partitioned by year of date_ref, in order of date and driver."""
+    write_ranges(df.withColumn("snapshot_year", F.year("date_ref")), path, "snapshot_year",
+                 ["date_ref", "driverid"], tasks)
 
 
 def read_feature_snapshots(spark: SparkSession, path: str) -> DataFrame:
