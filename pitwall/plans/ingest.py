@@ -17,7 +17,8 @@ from pyspark.sql import functions as F
 
 from pitwall import schemas
 from pitwall.operators import quality, sessions
-from pitwall.operators.current import current_deliveries
+from pitwall.operators.current import current_deliveries, current_rows
+from pitwall.operators.enrich import enrich_laps, enrich_results, join_schedule_to_results
 from pitwall.schemas import SESSION_KEY
 from pitwall.session import checkpoint_dir, scratch_path
 from pitwall.sources import sinks
@@ -88,7 +89,9 @@ def ingest_audit(spark: SparkSession, base_dir: str, seasons: Sequence[int] | No
     """Outcome of every requested session: loaded, no_data or after_cutoff."""
     t = RacingTables(spark, base_dir)
     grid = sessions.session_grid(t.race_sessions, seasons, season_range, modes)
-    counts = t.enriched_results.groupBy(*SESSION_KEY).agg(F.count(F.lit(1)).alias("row_count"))
+    current = enrich_results(_chosen(t.session_results, seasons, season_range, modes),
+                             _chosen(t.race_sessions, seasons, season_range, modes))
+    counts = current.groupBy(*SESSION_KEY).agg(F.count(F.lit(1)).alias("row_count"))
     return sessions.ingest_audit(grid, counts, modes)
 
 
@@ -146,14 +149,22 @@ def reconcile_laps_results(spark: SparkSession, base_dir: str) -> DataFrame:
 # --------------------------------------------------------------------------- collection
 
 
-def _collected(enriched: DataFrame, seasons, season_range, modes) -> DataFrame:
-    """Enriched rows of the sessions a season walk keeps, over the chosen seasons and modes."""
-    chosen = enriched.filter(sessions.chosen_seasons(seasons, season_range)
-                             & F.col("mode_code").isin(list(modes))
-                             & F.col("roundnumber").between(1, sessions.MAX_ROUND))
-    present = chosen.select(*SESSION_KEY).distinct()
-    kept = sessions.season_cutoff(present, modes).select(*SESSION_KEY)
-    return chosen.join(kept, SESSION_KEY, "left_semi").select(*enriched.columns)
+def _chosen(rows: DataFrame, seasons, season_range, modes) -> DataFrame:
+    """The rows of the sessions that a collection run may request."""
+    return rows.filter(sessions.chosen_seasons(seasons, season_range) & F.col("mode_code").isin(list(modes))
+                       & F.col("roundnumber").between(1, sessions.MAX_ROUND))
+
+
+def _collected(enrich, rows: DataFrame, race_sessions: DataFrame, seasons, season_range, modes) -> DataFrame:
+    """Enriched rows of the sessions a season walk keeps, over the chosen seasons and modes.
+
+    Seasons and modes are chosen on the landed tables, so other seasons are neither read
+    nor searched for their current deliveries.
+    """
+    chosen = enrich(_chosen(rows, seasons, season_range, modes),
+                    _chosen(race_sessions, seasons, season_range, modes))
+    kept = sessions.season_cutoff(chosen.select(*SESSION_KEY).distinct(), modes).select(*SESSION_KEY)
+    return chosen.join(kept, SESSION_KEY, "left_semi").select(*chosen.columns)
 
 
 def collect_results(spark: SparkSession, base_dir: str, results_path: str | None = None,
@@ -165,7 +176,8 @@ def collect_results(spark: SparkSession, base_dir: str, results_path: str | None
     One partition per session; only the collected sessions are replaced.
     """
     results_path = results_path or scratch_path(spark, "driver_results")
-    rows = _collected(RacingTables(spark, base_dir).enriched_results, seasons, season_range, modes)
+    t = RacingTables(spark, base_dir)
+    rows = _collected(enrich_results, t.session_results, t.race_sessions, seasons, season_range, modes)
     sinks.write_session_results(rows, results_path)
     return sinks.read_session_results(spark, results_path)
 
@@ -199,14 +211,15 @@ def collect_laps_report(spark: SparkSession, base_dir: str, laps_path: str | Non
     """Collect laps and report, for each requested session, whether its laps were saved."""
     laps_path = laps_path or scratch_path(spark, "session_laps")
     t = RacingTables(spark, base_dir)
-    rows = _collected(t.enriched_laps, seasons, season_range, modes)
+    rows = _collected(enrich_laps, t.session_laps, t.race_sessions, seasons, season_range, modes)
     written = sinks.write_session_laps(rows, laps_path)
     grid = sessions.session_grid(t.race_sessions, seasons, season_range, modes)
     saved = (grid.join(written, SESSION_KEY, "left")
              .select(*SESSION_KEY, "request_order",
                      F.coalesce(F.col("rows"), F.lit(0)).cast("long").alias("rows"),
                      F.coalesce(F.col("saved"), F.lit(False)).alias("saved")))
-    return LapCollection(sinks.read_session_laps(spark, laps_path), saved)
+    return LapCollection(sinks.read_session_laps(spark, laps_path),
+                         sinks.write_report(saved, laps_path, "collected"))
 
 
 def write_session_results(spark: SparkSession, base_dir: str,
@@ -259,10 +272,10 @@ def publish_results(spark: SparkSession, results: DataFrame, race_sessions: Data
     """Publish each session's latest readable result delivery into bronze.
 
     Sessions whose stored delivery is already the latest are left untouched unless their
-    schedule row has changed, so publishing the same tables again changes nothing.
+    schedule row has changed, so publishing the same tables again changes nothing. The report
+    ``published`` beside the table lists the rows stored for every delivered session, and for
+    those still pending their unreadable deliveries.
     """
-    from pitwall.operators.enrich import join_schedule_to_results
-    from pitwall.operators.current import current_rows
 
     incoming = current_deliveries(results)
     replace = sessions_to_replace(spark, incoming, bronze_path)
@@ -271,10 +284,14 @@ def publish_results(spark: SparkSession, results: DataFrame, race_sessions: Data
     sinks.write_session_results(rows, bronze_path)
     replace = replace.union(follow_schedule(spark, race_sessions, bronze_path))
     unreadable = src.unreadable_deliveries(deliveries, results, "results")
-    pending = (unreadable.join(incoming.select(*SESSION_KEY), SESSION_KEY, "left_anti")
-               .groupBy(*SESSION_KEY)
-               .agg(F.sort_array(F.collect_list("delivery_id")).alias("unreadable_delivery_ids")))
-    return Publication(sinks.read_session_results(spark, bronze_path), replace, pending)
+    bronze = sinks.read_session_results(spark, bronze_path)
+    report = (unreadable.groupBy(*SESSION_KEY).agg(F.sort_array(F.collect_list("delivery_id")).alias("unreadable"))
+              .join(sinks.stored_rows(bronze), SESSION_KEY, "full")
+              .select(*SESSION_KEY, F.coalesce("rows", F.lit(0)).alias("rows"),
+                      F.when(F.col("rows").isNull(), F.col("unreadable")).alias("unreadable_delivery_ids")))
+    pending = (sinks.write_report(report, bronze_path, "published").filter("rows = 0")
+               .select(*SESSION_KEY, "unreadable_delivery_ids"))
+    return Publication(bronze, replace, pending)
 
 
 def publish_bronze(spark: SparkSession, base_dir: str, bronze_path: str | None = None) -> DataFrame:
@@ -297,12 +314,14 @@ def refresh_season(spark: SparkSession, base_dir: str, bronze_path: str,
     """One refresh cycle: collect season Y's races and sprints and replace those sessions in bronze."""
     t = RacingTables(spark, base_dir)
     year = datetime.date.today().year if season is None else season
-    rows = _collected(t.enriched_results, [year], None, sessions.DEFAULT_MODES)
+    rows = _collected(enrich_results, t.session_results, t.race_sessions, [year], None, sessions.DEFAULT_MODES)
     sinks.write_session_results(rows, bronze_path)
     grid = sessions.session_grid(t.race_sessions, [year], None, sessions.DEFAULT_MODES)
-    counts = rows.groupBy(*SESSION_KEY).agg(F.count(F.lit(1)).alias("row_count"))
+    bronze = sinks.read_session_results(spark, bronze_path)
+    counts = (sinks.stored_rows(bronze.filter(F.col("season") == year)).withColumnRenamed("rows", "row_count")
+              .join(rows.select(*SESSION_KEY).distinct(), SESSION_KEY, "left_semi"))
     audit = sessions.ingest_audit(grid, counts, sessions.DEFAULT_MODES)
-    return Refresh(sinks.read_session_results(spark, bronze_path), audit, year)
+    return Refresh(bronze, sinks.write_report(audit, bronze_path, "refreshed"), year)
 
 
 def refresh_current_season(spark: SparkSession, base_dir: str, bronze_path: str | None = None,

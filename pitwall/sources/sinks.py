@@ -12,6 +12,8 @@ recovered by rerunning it, which the partition-scoped overwrite makes safe.
 
 from __future__ import annotations
 
+import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -65,15 +67,41 @@ def read_session_results(spark: SparkSession, path: str) -> DataFrame:
 
 
 def write_session_laps(df: DataFrame, path: str) -> DataFrame:
-    """Store enriched lap rows partitioned by session key; return per-session write outcomes.
+    """Store enriched lap rows partitioned by session key; return how many rows each session now holds.
 
-    The outcome table lists each written session with its row count and
-    ``saved`` = true once the write committed. A failed write raises, and no
-    session of that write is reported saved.
+    The counts are taken from the stored table and kept beside it as the report ``written``.
     """
-    counts = df.groupBy(*SESSION_KEY).agg(F.count(F.lit(1)).alias("rows"))
     write_partitions(df, path, SESSION_KEY)
-    return counts.withColumn("saved", F.lit(True))
+    written = df.select(*SESSION_KEY).distinct().join(stored_rows(read_session_laps(df.sparkSession, path)),
+                                                      SESSION_KEY, "left")
+    return write_report(written.select(*SESSION_KEY, F.coalesce("rows", F.lit(0)).alias("rows"),
+                                       F.col("rows").isNotNull().alias("saved")), path, "written")
+
+
+def stored_rows(table: DataFrame) -> DataFrame:
+    """Rows per session."""
+    return table.groupBy(*SESSION_KEY).agg(F.count(F.lit(1)).alias("rows"))
+
+
+def _report_path(table_path: str, name: str) -> str:
+    # readers of the table skip folders whose name starts with an underscore
+    return f"{table_path.rstrip('/')}/_reports/{name}"
+
+
+def write_report(df: DataFrame, table_path: str, name: str) -> DataFrame:
+    """Add a report on a stored table, kept beside it, and return it as stored.
+
+    Earlier reports stay; ``reported_at`` tells them apart.
+    """
+    at = F.lit(datetime.datetime.now(datetime.timezone.utc))
+    path = _report_path(table_path, name)
+    df.withColumn("reported_at", at).write.mode("append").parquet(path)
+    return df.sparkSession.read.parquet(path).filter(F.col("reported_at") == at).select(*df.columns)
+
+
+def read_reports(spark: SparkSession, table_path: str, name: str) -> DataFrame:
+    """All reports of one name on a stored table, each row with its ``reported_at``."""
+    return spark.read.parquet(_report_path(table_path, name))
 
 
 def read_session_laps(spark: SparkSession, path: str) -> DataFrame:

@@ -107,9 +107,18 @@ def test_publish_is_idempotent_and_session_scoped(spark, sf_dir, tmp_out):
     second = ingest.publish_results(spark, t.session_results, t.race_sessions, t.deliveries, path)
     assert second.replaced.count() == 0
     assert sorted(map(tuple, second.bronze.collect())) == before
-    pending = first.pending.collect()
-    for p in pending:
-        assert p.unreadable_delivery_ids
+    readable = {r[0] for r in t.session_results.select("delivery_id").distinct().collect()}
+    stored = {tuple(r) for r in first.bronze.select(*schemas.SESSION_KEY).distinct().collect()}
+    waiting = {}
+    for d in t.deliveries.filter("dataset = 'results'").collect():
+        key = tuple(d[name] for name in schemas.SESSION_KEY)
+        if key not in stored and d.delivery_id not in readable:
+            waiting.setdefault(key, []).append(d.delivery_id)
+    assert {tuple(p[:4]): p.unreadable_delivery_ids for p in first.pending.collect()} == \
+        {key: sorted(ids) for key, ids in waiting.items()}
+    reports = sinks.read_reports(spark, path, "published")
+    assert reports.select("reported_at").distinct().count() == 2
+    assert {tuple(r[:4]) for r in reports.filter("rows > 0").collect()} == stored
 
 
 def test_scan_fails_on_missing_or_incompatible_column(spark, tmp_out):
@@ -199,3 +208,12 @@ def test_lap_collection_reports_saved_sessions(spark, tmp_out):
     for key, row in saved.items():
         if key not in stored:
             assert not row.saved and row.rows == 0
+    kept = sinks.read_reports(spark, os.path.join(tmp_out, "laps"), "collected")
+    assert {tuple(r[:4]) for r in kept.filter("saved").collect()} == stored
+
+
+def test_a_refresh_reads_one_season_only(spark, sf_dir, tmp_out):
+    t = src.RacingTables(spark, sf_dir)
+    rows = ingest._chosen(t.session_results, [2022], None, ["R"])
+    plan = rows._jdf.queryExecution().executedPlan().toString()
+    assert "EqualTo(season,2022)" in plan or "In(season, [2022])" in plan
