@@ -35,7 +35,7 @@ def repeated_passages(spark: SparkSession, base: str) -> DataFrame:
 
 
 def repeated_lines(spark: SparkSession, base: str) -> DataFrame:
-    """What stays of each document without runs of three lines that stand earlier in the corpus."""
+    """What stays of each document without runs of three lines or fifty words that stand earlier in the corpus."""
     cut = line_dedup.drop_repeated_lines(table(spark, base, "documents"))
     return cut.select("doc_id", "n_lines", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
 
