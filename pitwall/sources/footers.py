@@ -1,8 +1,9 @@
 """Grouping Parquet files by the column types in their footers.
 
 Files that a provider client writes one by one differ in their types: a column of whole
-numbers is an integer in one file and a double in the next. Spark reads a dataset
-under one set of types, so each group is read under its own and cast afterwards.
+numbers is an integer in one file and a double in the next, and a column without values
+has no type or is missing. Spark reads a dataset under one set of types, so each group
+is read under its own and cast afterwards.
 """
 
 from __future__ import annotations
@@ -15,15 +16,15 @@ import pandas as pd
 import pyarrow as pa
 import pyarrow.fs as pafs
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-# Arrow's names of the types that a declared number may have in a file.
-# A nanosecond time declared as a number is read as the number it is stored as.
+# The types that are read as they are stored, whatever is declared, by the names that _kind gives.
 _OWN_TYPES = {
     "int8": T.ByteType(), "int16": T.ShortType(), "int32": T.IntegerType(), "int64": T.LongType(),
-    "float": T.FloatType(), "double": T.DoubleType(), "timestamp[ns]": T.LongType(),
+    "float": T.FloatType(), "double": T.DoubleType(), "nanoseconds": T.LongType(),
+    "timestamp": T.TimestampType(), "bool": T.BooleanType(), "string": T.StringType(),
 }
 _FILES_PER_TASK = 200
 
@@ -36,6 +37,13 @@ def _open(path: str) -> tuple[pafs.FileSystem, str]:
     return pafs.FileSystem.from_uri(path.replace("s3a://", "s3://", 1))
 
 
+def _kind(field: pa.Field, stored: str) -> str:
+    """Arrow's name of a column's type; times are told apart by whether Spark reads them as times or only as numbers."""
+    if pa.types.is_timestamp(field.type):
+        return "nanoseconds" if field.type.unit == "ns" and stored != "INT96" else "timestamp"
+    return str(field.type)
+
+
 def _types(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """Each file's column types, null where its footer can't be decoded."""
     for frame in frames:
@@ -44,19 +52,44 @@ def _types(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             system, name = _open(quote(path, safe=":/"))
             with system.open_input_file(name) as file:
                 try:
-                    schema = pq.read_schema(file)
+                    schema = pq.read_metadata(file).schema
                 except pa.ArrowInvalid:
                     found.append(None)
                     continue
-            found.append(json.dumps([[f.name.lower(), str(f.type)] for f in schema]))
+            stored = {schema.column(i).path: schema.column(i).physical_type for i in range(len(schema))}
+            found.append(json.dumps([[f.name.lower(), _kind(f, stored.get(f.name, ""))]
+                                     for f in schema.to_arrow_schema()]))
         yield frame.assign(types=found)
 
 
+def _declared(field: T.StructField, kind: str | None) -> Column:
+    """A declared column from one that files store as ``kind``.
+
+    Numbers declared as numbers keep their type, and times declared as numbers are nanoseconds.
+    """
+    column, own = F.col(field.name), _OWN_TYPES.get(kind, field.dataType)
+    if kind in (None, "null"):
+        return F.lit(None).cast(field.dataType).alias(field.name)
+    if own == field.dataType or isinstance(own, T.NumericType) and isinstance(field.dataType, T.NumericType):
+        return column
+    if kind == "nanoseconds" and isinstance(field.dataType, T.TimestampType):
+        return F.timestamp_micros(F.expr(f"{field.name} div 1000")).alias(field.name)
+    if kind == "timestamp" and isinstance(field.dataType, T.NumericType):
+        return (F.unix_micros(column) * 1000).alias(field.name)
+    if isinstance(own, T.FractionalType):
+        # pandas stores whole numbers and flags as doubles when some are missing
+        column = F.when(~F.isnan(column), column)
+        if isinstance(field.dataType, T.StringType):
+            whole = column.try_cast("long")
+            column = F.when(whole == column, whole.cast("string")).otherwise(column.cast("string"))
+    return column.try_cast(field.dataType).alias(field.name)
+
+
 def read_by_types(spark: SparkSession, path: str, schema: T.StructType) -> list[DataFrame]:
     """The decodable files under ``path``, one frame for each set of column types.
 
-    A frame has the columns of ``schema``, numbers under the types of its files, and ``file_path``. Files that can't be
-    decoded and files without all declared columns are left out.
+    A frame has the columns of ``schema``, numbers under the types of its files, and ``file_path``. Columns
+    that a file lacks or that have no type in it are null. Only files that can't be decoded are left out.
     """
     reader = (spark.read.option("recursiveFileLookup", "true").option("pathGlobFilter", "*.parquet")
               .option("ignoreCorruptFiles", "true").option("ignoreMissingFiles", "true"))
@@ -70,10 +103,9 @@ def read_by_types(spark: SparkSession, path: str, schema: T.StructType) -> list[
     frames = []
     for group in groups:
         types = dict(json.loads(group["types"]))
-        if all(field.name in types for field in schema):
-            own = T.StructType([
-                T.StructField(f.name, _OWN_TYPES.get(types[f.name], f.dataType)
-                              if isinstance(f.dataType, T.NumericType) else f.dataType) for f in schema])
-            frames.append(reader.schema(own).parquet(*group["files"])
-                          .select(*own.fieldNames(), F.col("_metadata.file_path").alias("file_path")))
+        own = T.StructType([T.StructField(f.name, _OWN_TYPES.get(types[f.name], f.dataType))
+                            for f in schema if types.get(f.name, "null") != "null"])
+        frames.append(reader.schema(own).parquet(*group["files"])
+                      .select(*[_declared(f, types.get(f.name)) for f in schema],
+                              F.col("_metadata.file_path").alias("file_path")))
     return frames

@@ -1,7 +1,9 @@
 """Scans, session walks, collection, sinks and bronze publication."""
 
+import datetime
 import os
 
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -163,6 +165,40 @@ def test_tolerant_scan_reads_files_of_other_number_types(spark, sf_dir, tmp_out)
     assert_same(read, duck(sf_dir), src.SCAN_RESULTS_SQL)
 
 
+def test_tolerant_scans_keep_files_without_some_values(spark, tmp_out):
+    """Made-up files as pandas writes them: columns missing, without values, or stored as other types."""
+    time = datetime.datetime(2018, 3, 25, 5, 10, 0, 123456)
+    lap = {"series": "s", "season": 2018, "roundnumber": 1, "mode_code": "R", "drivernumber": "44", "lapnumber": 1,
+           "compound": "SOFT", "deleted": False, "deletedreason": "", "lapstartdate": time}
+    files = {"full": lap, "missing": {k: v for k, v in lap.items() if k not in ("compound", "deletedreason")},
+             "untyped": {**lap, "compound": None, "deletedreason": None, "deleted": None},
+             "nan": {**lap, "compound": float("nan"), "deleted": float("nan"), "drivernumber": 44.0}}
+    for delivery, (name, row) in enumerate(files.items()):
+        frame = pd.DataFrame([{**row, "delivery_id": delivery}] * 2)
+        frame["lapstartdate"] = frame["lapstartdate"].astype("datetime64[ns]").dt.tz_localize("UTC")
+        frame.to_parquet(os.path.join(tmp_out, f"{name}.parquet"))
+    pd.DataFrame({"other": [1]}).to_parquet(os.path.join(tmp_out, "other.parquet"))
+    read = src.scan_laps_tolerant(spark, tmp_out)
+    assert read.schema == schemas.SESSION_LAPS
+    found = {(r.delivery_id, r.drivernumber, r.compound, r.deleted, r.deletedreason, r.micros) for r in read.select(
+        "*", F.unix_micros("lapstartdate").alias("micros")).collect()}
+    micros = int(time.replace(tzinfo=datetime.timezone.utc).timestamp()) * 10**6 + 123456
+    assert found == {(0, "44", "SOFT", False, "", micros), (1, "44", None, False, None, micros),
+                     (2, "44", None, None, None, micros), (3, "44", None, None, "", micros),
+                     (None, None, None, None, None, None)}
+    assert read.count() == 9
+
+
+def test_a_result_delivery_without_some_values_is_readable(spark, tmp_out):
+    row = {"series": "s", "season": 2018, "roundnumber": 1, "mode_code": "R", "driverid": "a", "headshoturl": None}
+    for delivery in (1, 2):
+        pd.DataFrame([{**row, "delivery_id": delivery}]).to_parquet(os.path.join(tmp_out, f"{delivery}.parquet"))
+    listed = spark.createDataFrame([(i, "results", "s", 2018, 1, "R", f"{i}.parquet", None, 1, 1) for i in (1, 2, 3)],
+                                   schemas.DELIVERIES)
+    rows = src.scan_results_tolerant(spark, tmp_out)
+    assert [r.delivery_id for r in src.unreadable_deliveries(listed, rows, "results").collect()] == [3]
+
+
 def test_strict_scan_keeps_columns_that_only_some_files_have(spark, sf_dir, tmp_out):
     landed = spark.read.parquet(os.path.join(sf_dir, "session_results.parquet"))
     path = os.path.join(tmp_out, "extra")
