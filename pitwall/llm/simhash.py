@@ -8,8 +8,9 @@ gives the key that candidates are joined on; the longer chains are then tested
 in turn, and only what passes them all is compared in full.
 
 Equal fingerprints are collapsed first. A bucket that still holds very many
-different ones is not compared pair by pair: each fingerprint is linked to the
+different ones is not compared at once. For a distance of two, each fingerprint is linked to the
 values one bit away from it, which joins exactly those at most two bits apart.
+For other distances the bucket is dealt into blocks, and every two blocks are compared.
 """
 
 from __future__ import annotations
@@ -109,8 +110,8 @@ def close_links(prints: DataFrame, distance: int, compared: int = COMPARED_BUCKE
     """Links ``a``, ``b`` that connect exactly the fingerprints reachable in steps of ``distance`` bits.
 
     ``prints`` holds each fingerprint once in ``print``. Buckets above
-    ``compared`` fingerprints take the way without comparisons, which needs a
-    distance of 2.
+    ``compared`` fingerprints take the way without comparisons if the distance is 2,
+    and are compared in blocks of about that size otherwise.
     """
     segments = _segments(distance)
     keys = []
@@ -121,14 +122,23 @@ def close_links(prints: DataFrame, distance: int, compared: int = COMPARED_BUCKE
     rows = prints.select("print", F.explode(F.array(*keys)).alias("k")).select("print", "k.*")
     sizes = rows.groupBy("bucket").agg(F.count(F.lit(1)).alias("n")).filter("n > 1")
     shared = rows.join(sizes, "bucket").checkpoint()
-    links = (shared.filter(F.col("n") <= compared).select("bucket", "chain", "print")
-             .repartition("bucket").sortWithinPartitions("bucket", "print")
-             .mapInPandas(partial(_chain_links, distance=distance), "a long, b long"))
+
+    def compare(buckets: DataFrame) -> DataFrame:
+        return (buckets.select("bucket", "chain", "print")
+                .repartition("bucket").sortWithinPartitions("bucket", "print")
+                .mapInPandas(partial(_chain_links, distance=distance), "a long, b long"))
+
+    links = compare(shared.filter(F.col("n") <= compared))
+    if distance != 2:
+        blocks = F.ceil(F.col("n") / compared)
+        pairs = (shared.filter(F.col("n") > compared)
+                 .withColumn("own", F.pmod(F.xxhash64(F.lit("block"), "print"), blocks))
+                 .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), blocks - 1))).filter("own != other"))
+        return links.unionByName(compare(pairs.withColumn(
+            "bucket", F.xxhash64("bucket", F.least("own", "other"), F.greatest("own", "other")))))
     crowded = shared.filter(F.col("n") > compared).select("print").distinct()
     if crowded.isEmpty():
         return links
-    if distance != 2:
-        raise ValueError(f"more than {compared} fingerprints share a bucket; raise the bound")
     flips = F.array(F.lit(0), *[F.lit(_signed(1 << bit)) for bit in range(BITS)])
     around = crowded.select("print", F.explode(F.transform(
         flips, lambda bit: F.col("print").bitwiseXOR(bit))).alias("near"))

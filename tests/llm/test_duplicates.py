@@ -81,8 +81,8 @@ def test_near_groups_match_brute_force(table, corpus):
     assert near_duplicate_groups(table([])).count() == 0
 
 
-@pytest.mark.parametrize("compared", [1000, 4])
-def test_links_connect_what_is_reachable(spark, compared):
+@pytest.mark.parametrize("compared, distance", [(1000, 2), (4, 2), (1000, 3), (4, 3), (4, 1)])
+def test_links_connect_what_is_reachable(spark, compared, distance):
     draw = np.random.default_rng(3)
     values = {int(x) for x in draw.integers(0, 2**63, 40)}
     for _ in range(400):
@@ -92,12 +92,12 @@ def test_links_connect_what_is_reachable(spark, compared):
         values.add(int(value))
     signed = [int(np.uint64(v).view(np.int64)) for v in values]
     prints = spark.createDataFrame([(v,) for v in signed], "print long")
-    parts = connected_components(close_links(prints, 2, compared), "a", "b").collect()
+    parts = connected_components(close_links(prints, distance, compared), "a", "b").collect()
     found = defaultdict(set)
     for r in parts:
         if r.node in set(signed):
             found[r.component].add(r.node)
     expected = defaultdict(set)
-    for value, label in reachable(values, 2).items():
+    for value, label in reachable(values, distance).items():
         expected[label].add(int(np.uint64(value).view(np.int64)))
     assert sorted(map(sorted, found.values())) == sorted(sorted(g) for g in expected.values() if len(g) > 1)
