@@ -4,8 +4,7 @@ Short phrases are located word by word. Whole notices may be reworded or cut, so
 they are found by an exact set-similarity join: the words of each notice are ordered
 from rare to common by the documents that hold them, and a block that holds
 enough of a notice must hold one of its first few words. Only blocks around
-such a word are looked at; those with too few different words, or whose first shared word
-comes too late in the order to reach the threshold, are left out, and the rest
+such a word are looked at; those with too few different words are left out, and the rest
 is compared in full.
 """
 
@@ -63,13 +62,13 @@ def _notice_blocks(words: DataFrame, notices: dict[str, str], containment: float
     for label, notice in notices.items():
         ordered = sorted(set(notice.split()), key=lambda word: (known.get(word, 0), word))
         needed = math.ceil(containment * len(ordered))
-        lookups += [(word, label, rank, needed, len(notice.split()), ordered)
-                    for rank, word in enumerate(ordered[:len(ordered) - needed + 1])]
+        lookups += [(word, label, needed, len(notice.split()), ordered)
+                    for word in ordered[:len(ordered) - needed + 1]]
     table = F.broadcast(words.sparkSession.createDataFrame(
-        lookups, "word string, label string, rank int, needed int, width int, notice array<string>"))
+        lookups, "word string, label string, needed int, width int, notice array<string>"))
     rare = F.lit(sorted({row[0] for row in lookups}))
     # each place carries only the words that its blocks can reach, however long the text is
-    reach = 2 * max((row[4] for row in lookups), default=1)
+    reach = 2 * max((row[3] for row in lookups), default=1)
 
     def place(word: Column, at: Column) -> Column:
         return F.struct(word.alias("word"), at.alias("at"), F.greatest(at - reach, F.lit(0)).alias("from"))
@@ -81,12 +80,12 @@ def _notice_blocks(words: DataFrame, notices: dict[str, str], containment: float
             .select(*KEYS, "p.*").join(table, "word"))
     # blocks are two notices wide and overlap by one, so every stretch of a notice's width is inside one
     step = F.floor(F.col("at") / F.col("width")).cast("int")
-    blocks = near.select(*KEYS, "label", "rank", "needed", "notice", F.explode(F.array(step - 1, step)).alias("b"),
+    blocks = near.select(*KEYS, "label", "needed", "notice", F.explode(F.array(step - 1, step)).alias("b"),
                          "width", "from", "words").filter("b >= 0")
     block = F.array_distinct(F.slice("words", F.col("b") * F.col("width") - F.col("from") + 1, 2 * F.col("width")))
     shared = F.size(F.array_intersect("block", "notice"))
     return (blocks.withColumn("block", block)
-            .filter((F.size("block") >= F.col("needed")) & (F.size("notice") - F.col("rank") >= F.col("needed")))
+            .filter(F.size("block") >= F.col("needed"))
             .withColumn("shared", shared).filter("shared >= needed")
             .groupBy(*KEYS).agg(F.collect_set("label").alias("found"),
                                 F.max(F.col("shared") / F.size("notice")).alias("best")))
