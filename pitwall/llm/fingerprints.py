@@ -38,22 +38,22 @@ def _minima(hashes: Column, window: int) -> Column:
 
 
 def fingerprint(text: Column, gram: int = GRAM, window: int = WINDOW) -> Column:
-    """The kept hashes of a text in order, as an array of ``hash`` (long) and ``position`` (int, in words from 0).
+    """The kept ``hashes`` of a text in order, and their ``positions`` in words from 0: a struct of two arrays.
 
     Upper and lower case count as equal, and so do all separators. A text of fewer than ``gram`` words is one
-    run, and one of fewer runs than ``window`` is one window. Texts that are null or have no words have an empty array.
+    run, and one of fewer runs than ``window`` is one window. Texts that are null or have no words have empty arrays.
     """
     words = F.array_remove(F.split(F.lower(F.coalesce(text, F.lit(""))), BREAK), "")
     hashes = _once(words, lambda w: F.when(F.size(w) > 0, F.transform(
         F.sequence(F.lit(0), F.greatest(F.lit(0), F.size(w) - gram)),
         lambda start: F.xxhash64(*[F.get(w, start + i) for i in range(gram)]))).otherwise(F.array().cast("array<bigint>")))
-    return _once(hashes, lambda h: F.transform(
-        _minima(h, window), lambda at: F.struct(h[at].alias("hash"), at.alias("position"))))
+    return _once(hashes, lambda h: _once(_minima(h, window), lambda kept: F.struct(
+        F.transform(kept, lambda at: h[at]).alias("hashes"), kept.alias("positions"))))
 
 
 def likeness(one: Column, other: Column) -> Column:
     """The share of two fingerprints' different hashes that both hold: 0 to 1, and 1 for two empty ones."""
-    hashes = F.array(F.array_distinct(one["hash"]), F.array_distinct(other["hash"]))
+    hashes = F.array(F.array_distinct(one["hashes"]), F.array_distinct(other["hashes"]))
     return _once(hashes, lambda h: _once(F.size(F.array_intersect(h[0], h[1])), lambda both: F.when(
         F.size(h[0]) + F.size(h[1]) == 0, 1.0).otherwise(
             both / F.greatest(F.lit(1), F.size(h[0]) + F.size(h[1]) - both))))
@@ -61,8 +61,8 @@ def likeness(one: Column, other: Column) -> Column:
 
 def as_text(prints: Column) -> Column:
     """A fingerprint as text: each hash in hexadecimal digits, an @ and its position, separated by spaces."""
-    return F.array_join(F.transform(prints, lambda p: F.concat_ws(
-        "@", F.hex(p["hash"]), p["position"].cast("string"))), " ")
+    return F.array_join(F.zip_with(prints["hashes"], prints["positions"], lambda hash, position: F.concat_ws(
+        "@", F.hex(hash), position.cast("string"))), " ")
 
 
 def fingerprints(docs: DataFrame, gram: int = GRAM, window: int = WINDOW) -> DataFrame:

@@ -31,14 +31,14 @@ def test_fingerprints_equal_a_search_of_every_window(table, corpus):
         got = fp.fingerprints(table(rows), gram, window).select("doc_id", "text", "fingerprint", "text_key").collect()
         assert len(got) == len(rows)
         for row in got:
-            assert [tuple(p) for p in row["fingerprint"]] == brute_force(row["text"], gram, window)
+            assert list(zip(*row["fingerprint"])) == brute_force(row["text"], gram, window)
 
 
 def test_shared_runs_always_share_a_fingerprint(table):
     words = [f"w{i}" for i in range(400)]
     run = [f"shared{i}" for i in range(fp.GRAM + fp.WINDOW - 1)]
     rows = [(i, " ".join(words[7 * i:7 * i + i] + run + words[200 + 3 * i:203 + 4 * i])) for i in range(40)]
-    prints = [{p["hash"] for p in row[0]} for row in fp.fingerprints(table(rows)).select("fingerprint").collect()]
+    prints = [set(row[0]["hashes"]) for row in fp.fingerprints(table(rows)).select("fingerprint").collect()]
     assert all(one & other for one in prints for other in prints)
 
 
