@@ -32,6 +32,7 @@ from pitwall.session import checkpoint_dir
 from pitwall.sources import sinks
 from pitwall.sources.bronze import BATCH, DELIVERED, PUBLISHED, follow_schedule
 from pitwall.sources.tables import path_exists
+from pitwall.streaming.sources import FileStream
 from pitwall.streaming.state import merge_sessions, run_until_caught_up, stored_sessions
 
 
@@ -87,15 +88,11 @@ def publish_waiting(spark: SparkSession, race_sessions: DataFrame, bronze_path:
         sinks.write_session_results(join_schedule_to_results(rows, race_sessions), bronze_path)
 
 
-def publish_deliveries(spark: SparkSession, stream: DataFrame, race_sessions: DataFrame,
+def publish_deliveries(spark: SparkSession, stream: FileStream, race_sessions: DataFrame,
                        bronze_path: str, waiting_path: str, checkpoint_path: str) -> DataFrame:
     """Publish landed result deliveries into bronze; return bronze."""
     def handle(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
-        try:
-            publish_batch(spark, batch, race_sessions, bronze_path, waiting_path, batch_id)
-        finally:
-            batch.unpersist()
+        publish_batch(spark, batch, race_sessions, bronze_path, waiting_path, batch_id)
 
     run_until_caught_up(stream, handle, checkpoint_path)
     publish_waiting(spark, race_sessions, bronze_path, waiting_path)
@@ -140,7 +137,7 @@ def driver_points_totals(state: DataFrame) -> DataFrame:
         F.count_distinct(*SESSION_KEY).alias("sessions"))
 
 
-def driver_points(spark: SparkSession, stream: DataFrame, race_sessions: DataFrame,
+def driver_points(spark: SparkSession, stream: FileStream, race_sessions: DataFrame,
                   state_path: str, checkpoint_path: str) -> DataFrame:
     """Maintain driver point totals from landed result deliveries; return the totals."""
     def handle(batch: DataFrame, batch_id: int) -> None:
@@ -204,7 +201,7 @@ def lap_windows_batch(spark: SparkSession, batch: DataFrame, lap_state_path: str
     sinks.write_partitions(lap_windows(merged), window_path, SESSION_KEY)
 
 
-def lap_pace_windows(spark: SparkSession, stream: DataFrame, race_sessions: DataFrame,
+def lap_pace_windows(spark: SparkSession, stream: FileStream, race_sessions: DataFrame,
                      lap_state_path: str, window_path: str, checkpoint_path: str) -> DataFrame:
     """Maintain ten-minute lap pace windows per session from landed laps; return the windows."""
     def handle(batch: DataFrame, batch_id: int) -> None:
@@ -280,7 +277,7 @@ def corrections_batch(spark: SparkSession, batch: DataFrame, history_path: str,
     sinks.write_partitions(corrections(merged), corrections_path, SESSION_KEY)
 
 
-def late_corrections(spark: SparkSession, stream: DataFrame, history_path: str,
+def late_corrections(spark: SparkSession, stream: FileStream, history_path: str,
                      corrections_path: str, checkpoint_path: str) -> DataFrame:
     """Report deliveries that replace an earlier readable delivery of their session."""
     def handle(batch: DataFrame, batch_id: int) -> None:
