@@ -18,11 +18,12 @@ from pyspark.sql import functions as F
 from pitwall import schemas
 from pitwall.operators import quality, sessions
 from pitwall.operators.current import current_deliveries, current_rows
-from pitwall.operators.enrich import enrich_laps, enrich_results, join_schedule_to_results
+from pitwall.operators.enrich import enrich_laps, enrich_results
 from pitwall.schemas import SESSION_KEY
 from pitwall.session import checkpoint_dir, scratch_path
 from pitwall.sources import sinks
-from pitwall.sources.bronze import follow_schedule
+from pitwall.sources.bronze import follow_schedule, publish_rows, published_versions
+from pitwall.sources.files import landed_files, load_files
 from pitwall.sources import tables as src
 from pitwall.sources.tables import RacingTables, path_exists
 
@@ -254,17 +255,10 @@ def sessions_to_replace(spark: SparkSession, incoming: DataFrame, bronze_path: s
     read the partitions it replaces.
     """
     checkpoint_dir(spark)
-    if path_exists(spark, bronze_path):
-        stored = (sinks.read_session_results(spark, bronze_path)
-                  .groupBy(*SESSION_KEY)
-                  .agg(F.max(F.struct("landed_at", "delivery_id")).alias("stored")))
-        newer = (incoming.join(stored, SESSION_KEY, "left")
-                 .filter(F.col("stored").isNull()
-                         | (F.struct("landed_at", "delivery_id") > F.col("stored")))
-                 .select(*SESSION_KEY))
-    else:
-        newer = incoming.select(*SESSION_KEY)
-    return newer.checkpoint()
+    stored = published_versions(spark, bronze_path).select(*SESSION_KEY, F.struct("landed_at", "delivery_id").alias("stored"))
+    return (incoming.join(stored, SESSION_KEY, "left")
+            .filter(F.col("stored").isNull() | (F.struct("landed_at", "delivery_id") > F.col("stored")))
+            .select(*SESSION_KEY).checkpoint())
 
 
 def publish_results(spark: SparkSession, results: DataFrame, race_sessions: DataFrame,
@@ -277,29 +271,33 @@ def publish_results(spark: SparkSession, results: DataFrame, race_sessions: Data
     those still pending their unreadable deliveries.
     """
 
-    incoming = current_deliveries(results)
-    replace = sessions_to_replace(spark, incoming, bronze_path)
-    rows = join_schedule_to_results(current_rows(results), race_sessions) \
-        .join(replace, SESSION_KEY, "left_semi")
-    sinks.write_session_results(rows, bronze_path)
+    replace = sessions_to_replace(spark, current_deliveries(results), bronze_path)
+    if not replace.isEmpty() or not path_exists(spark, bronze_path):
+        publish_rows(current_rows(results).join(replace, SESSION_KEY, "left_semi"), race_sessions, bronze_path)
     replace = replace.union(follow_schedule(spark, race_sessions, bronze_path))
     unreadable = src.unreadable_deliveries(deliveries, results, "results")
-    bronze = sinks.read_session_results(spark, bronze_path)
     report = (unreadable.groupBy(*SESSION_KEY).agg(F.sort_array(F.collect_list("delivery_id")).alias("unreadable"))
-              .join(sinks.stored_rows(bronze), SESSION_KEY, "full")
+              .join(published_versions(spark, bronze_path), SESSION_KEY, "full")
               .select(*SESSION_KEY, F.coalesce("rows", F.lit(0)).alias("rows"),
                       F.when(F.col("rows").isNull(), F.col("unreadable")).alias("unreadable_delivery_ids")))
     pending = (sinks.write_report(report, bronze_path, "published").filter("rows = 0")
                .select(*SESSION_KEY, "unreadable_delivery_ids"))
-    return Publication(bronze, replace, pending)
+    return Publication(sinks.read_session_results(spark, bronze_path), replace, pending)
 
 
 def publish_bronze(spark: SparkSession, base_dir: str, bronze_path: str | None = None) -> DataFrame:
-    """Publish every landed results delivery into bronze; return the bronze table."""
+    """Publish every landed results delivery into bronze; return the bronze table.
+
+    Each landed file is read under its own types, whole or not at all. The report ``landed_files`` beside the table names
+    damaged ones with the reason; their sessions keep what an earlier delivery published, or stay pending.
+    """
     bronze_path = bronze_path or scratch_path(spark, "bronze_driver_results")
     t = RacingTables(spark, base_dir)
-    return publish_results(spark, t.session_results, t.race_sessions, t.deliveries,
-                           bronze_path).bronze
+    landed = load_files(landed_files(spark, t.path("session_results")), schemas.SESSION_RESULTS)
+    results = schemas.conform(landed.rows.drop("file"), schemas.SESSION_RESULTS, schemas.NAN_AS_NULL["session_results"])
+    bronze = publish_results(spark, results, t.race_sessions, t.deliveries, bronze_path).bronze
+    sinks.write_report(landed.files, bronze_path, "landed_files")
+    return bronze
 
 
 @dataclass

@@ -26,6 +26,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pitwall.session import checkpoint_dir
 
 _CHUNK = 1 << 22
+ROW_GROUPS = "file string, row_group int, problem string"
 
 
 class Damaged(ValueError):
@@ -92,7 +93,7 @@ def _conformed(table: pa.Table, schema: pa.Schema) -> pa.Table:
                      else pa.nulls(len(table), field.type) for field in schema], schema=schema)
 
 
-def _groups(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def row_groups(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """Every file's row groups; one row without a group for an empty file or one whose footer is damaged."""
     for frame in frames:
         rows = []
@@ -105,6 +106,23 @@ def _groups(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield pd.DataFrame(rows, columns=["file", "row_group", "problem"]).astype({"row_group": "Int32"})
 
 
+def checked(frames: Iterator[pd.DataFrame], names: list[str]) -> Iterator[pd.DataFrame]:
+    """Decode the named columns of row groups and say what was wrong with them, if anything."""
+    for frame in frames:
+        problems = []
+        for path, group, problem in zip(frame["file"], frame["row_group"], frame["problem"]):
+            if problem is None and not pd.isna(group):
+                try:
+                    with decoding(path) as file:
+                        held = [name for name in file.schema_arrow.names if name.lower() in names]
+                        for _ in file.iter_batches(row_groups=[int(group)], columns=held):
+                            pass
+                except Damaged as damage:
+                    problem = str(damage)
+            problems.append(problem)
+        yield pd.DataFrame({"file": frame["file"], "problem": problems})
+
+
 def _decoder(schema: T.StructType):
     """Decode row groups. A damaged one ends with a row that names the problem."""
     declared = to_arrow_schema(schema)
@@ -152,7 +170,7 @@ def load_files(files: DataFrame, schema: T.StructType) -> LoadedFiles:
     """
     spark = files.sparkSession
     checkpoint_dir(spark)
-    groups = files.select("file").distinct().mapInPandas(_groups, "file string, row_group int, problem string").checkpoint()
+    groups = files.select("file").distinct().mapInPandas(row_groups, ROW_GROUPS).checkpoint()
     whole = groups.filter("row_group is not null")
     tasks = max(1, min(int(spark.conf.get("spark.sql.shuffle.partitions")), whole.count()))
     fields = [*schema.fields, T.StructField("file", T.StringType()), T.StructField("problem", T.StringType())]

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from pitwall import schemas
 from pitwall.operators.enrich import enrich_laps, enrich_results
-from pitwall.sources.footers import read_by_types
+from pitwall.sources.footers import read_by_types, read_strictly
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
@@ -28,9 +28,9 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(hpath)
 
 
-def _strict(spark: SparkSession, path: str) -> DataFrame:
-    """All files of a dataset with the columns of every one; types that disagree fail."""
-    return spark.read.option("mergeSchema", "true").parquet(path)
+def _strict(spark: SparkSession, path: str, schema, nan_columns: tuple[str, ...] = ()) -> DataFrame:
+    """All files of a dataset; a file without a declared column or with one of another kind fails the scan."""
+    return read_strictly(spark, path, lambda part: schemas.conform(part, schema, nan_columns))
 
 
 def _tolerant(spark: SparkSession, path: str, schema, nan_columns: tuple[str, ...]) -> DataFrame:
@@ -45,24 +45,22 @@ def _tolerant(spark: SparkSession, path: str, schema, nan_columns: tuple[str, ..
 
 def scan_results(spark: SparkSession, path: str) -> DataFrame:
     """Every landed result row, typed, names lower-cased, NaN places and points as NULL."""
-    return schemas.conform(_strict(spark, path), schemas.SESSION_RESULTS,
-                           schemas.NAN_AS_NULL["session_results"])
+    return _strict(spark, path, schemas.SESSION_RESULTS, schemas.NAN_AS_NULL["session_results"])
 
 
 def scan_laps(spark: SparkSession, path: str) -> DataFrame:
     """Every landed lap row, typed, NaN running place as NULL, provider columns kept."""
-    return schemas.conform(_strict(spark, path), schemas.SESSION_LAPS,
-                           schemas.NAN_AS_NULL["session_laps"])
+    return _strict(spark, path, schemas.SESSION_LAPS, schemas.NAN_AS_NULL["session_laps"])
 
 
 def scan_race_sessions(spark: SparkSession, path: str) -> DataFrame:
     """Every published schedule row, all versions and repeats."""
-    return schemas.conform(_strict(spark, path), schemas.RACE_SESSIONS)
+    return _strict(spark, path, schemas.RACE_SESSIONS)
 
 
 def scan_deliveries(spark: SparkSession, path: str) -> DataFrame:
     """The landing manifest, one row per landed file."""
-    return schemas.conform(_strict(spark, path), schemas.DELIVERIES)
+    return _strict(spark, path, schemas.DELIVERIES)
 
 
 def scan_results_tolerant(spark: SparkSession, path: str) -> DataFrame:

@@ -23,14 +23,14 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from pitwall.operators.current import current_rows
-from pitwall.operators.enrich import join_schedule_to_results, with_enriched
+from pitwall.operators.enrich import with_enriched
 from pitwall.operators.laps import is_clean
 from pitwall.operators.quality import COMPARED
 from pitwall import schemas
 from pitwall.schemas import SESSION_KEY
 from pitwall.session import checkpoint_dir
 from pitwall.sources import sinks
-from pitwall.sources.bronze import BATCH, DELIVERED, PUBLISHED, follow_schedule
+from pitwall.sources.bronze import BATCH, DELIVERED, PUBLISHED, follow_schedule, publish_rows
 from pitwall.sources.tables import path_exists
 from pitwall.streaming.sources import FileStream
 from pitwall.streaming.state import merge_sessions, run_until_caught_up, stored_sessions
@@ -73,7 +73,7 @@ def publish_batch(spark: SparkSession, batch: DataFrame, race_sessions: DataFram
     rows = batch.select(*schemas.SESSION_RESULTS.fieldNames())
     stored = _held_results(spark, bronze_path, waiting_path, rows.select(*SESSION_KEY).distinct())
     latest = current_rows(_with_batch(stored, rows, batch_id)).checkpoint()
-    sinks.write_session_results(join_schedule_to_results(latest, race_sessions), bronze_path)
+    publish_rows(latest, race_sessions, bronze_path)
     unscheduled = latest.join(_scheduled(race_sessions), SESSION_KEY, "left_anti").select(*DELIVERED.fieldNames())
     if not unscheduled.isEmpty():
         sinks.write_partitions(unscheduled, waiting_path, SESSION_KEY)
@@ -85,7 +85,7 @@ def publish_waiting(spark: SparkSession, race_sessions: DataFrame, bronze_path:
         published = stored_sessions(spark, bronze_path, PUBLISHED).select(*SESSION_KEY).distinct()
         rows = (stored_sessions(spark, waiting_path, DELIVERED).join(published, SESSION_KEY, "left_anti")
                 .select(*DELIVERED.fieldNames()).checkpoint())
-        sinks.write_session_results(join_schedule_to_results(rows, race_sessions), bronze_path)
+        publish_rows(rows, race_sessions, bronze_path)
 
 
 def publish_deliveries(spark: SparkSession, stream: FileStream, race_sessions: DataFrame,
