@@ -21,6 +21,7 @@ other modes count only in unscoped features. A comparison with NULL is false.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -29,6 +30,8 @@ from pitwall.functions.rounding import rounded_mean
 from pitwall.operators.enrich import with_enriched
 
 COUNT, SUM, MEAN, YEARS = "count", "sum", "mean", "years"
+# Different years are counted as bits, so that they combine like sums. Years outside these 192 share the first or last bit.
+FIRST_YEAR, YEAR_BITS, WORD = 1900, 192, 64
 
 
 @dataclass(frozen=True)
@@ -43,14 +46,21 @@ class Feature:
 
     def partial_names(self) -> list[str]:
         """Names of the partials, in the order :meth:`partials` returns them."""
-        if self.kind in (COUNT, YEARS):
+        if self.kind == COUNT:
             return [f"{self.name}__n"]
+        if self.kind == YEARS:
+            return [f"{self.name}__bits{word}" for word in range(YEAR_BITS // WORD)]
         if self.kind == SUM:
             return [f"{self.name}__s"]
         return [f"{self.name}__s2", f"{self.name}__n"]
 
     def partials(self) -> list[tuple[str, Column]]:
-        """Name and per-row contribution of each partial; partials combine by ``sum``."""
+        """Name and per-row contribution of each partial; see :func:`combined`."""
+        if self.kind == YEARS:
+            bit = f"greatest(0, least({YEAR_BITS - 1}, year - {FIRST_YEAR}))"
+            return [(name, F.expr(f"CASE WHEN year IS NOT NULL AND {bit} div {WORD} = {word}"
+                                  f" THEN shiftleft(1L, {bit} % {WORD}) ELSE 0L END"))
+                    for word, name in enumerate(self.partial_names())]
         cond = None if self.condition is None else F.expr(self.condition)
         if self.kind == COUNT:
             hit = F.lit(True) if cond is None else cond
@@ -63,12 +73,15 @@ class Feature:
             return [(f"{self.name}__s2", v * 2),
                     (f"{self.name}__n",
                      F.when(v.isNotNull(), F.lit(1)).otherwise(F.lit(0)).cast("long"))]
-        raise ValueError(f"{self.kind} has no row partials")
+        raise ValueError(self.kind)
 
     def finish(self) -> Column:
         """The feature from its combined partials."""
-        if self.kind in (COUNT, YEARS):
+        if self.kind == COUNT:
             return F.coalesce(F.col(f"{self.name}__n"), F.lit(0)).cast("long").alias(self.name)
+        if self.kind == YEARS:
+            years = [F.coalesce(F.bit_count(name), F.lit(0)) for name in self.partial_names()]
+            return reduce(Column.__add__, years).cast("long").alias(self.name)
         if self.kind == SUM:
             return F.col(f"{self.name}__s").cast("double").alias(self.name)
         if self.kind == MEAN:
@@ -140,14 +153,17 @@ FAMILIES = ["participation", "wins", "points", "podiums", "grid", "averages", "c
 
 
 def row_partials(features: list[Feature] = FEATURES) -> list[Column]:
-    """Per-row contributions of every row-level partial."""
-    return [expr.alias(name) for f in features if f.kind != YEARS for name, expr in f.partials()]
+    """Per-row contributions of every partial."""
+    return [expr.alias(name) for f in features for name, expr in f.partials()]
 
 
 def partial_names(features: list[Feature] = FEATURES) -> list[str]:
-    names = [name for f in features if f.kind != YEARS for name in f.partial_names()]
-    names += [name for f in features if f.kind == YEARS for name in f.partial_names()]
-    return names
+    return [name for f in features for name in f.partial_names()]
+
+
+def combined(name: str) -> Column:
+    """The partials of one name put together, by an aggregate that also runs over windows."""
+    return F.bit_or(name) if "__bits" in name else F.sum(name)
 
 
 def finish_all(features: list[Feature] = FEATURES) -> list[Column]:
@@ -169,13 +185,8 @@ def driver_features(results: DataFrame, features: list[Feature] = FEATURES) -> D
     driverid); a driver holding a large share of the rows costs nothing extra
     because map-side combining leaves one row per driver and task.
     """
-    aggs = []
-    for f in features:
-        if f.kind == YEARS:
-            aggs.append(F.count_distinct("year").alias(f"{f.name}__n"))
-        else:
-            aggs.extend(F.sum(expr).alias(name) for name, expr in f.partials())
-    return (results.groupBy("driverid").agg(*aggs)
+    return (results.select("driverid", *row_partials(features)).groupBy("driverid")
+            .agg(*[combined(name).alias(name) for name in partial_names(features)])
             .select("driverid", *finish_all(features)))
 
 

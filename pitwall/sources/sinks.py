@@ -13,6 +13,7 @@ recovered by rerunning it, which the partition-scoped overwrite makes safe.
 from __future__ import annotations
 
 import datetime
+from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -108,24 +109,28 @@ def read_session_laps(spark: SparkSession, path: str) -> DataFrame:
     return read_partitioned(spark, path, schemas.ENRICHED_LAPS)
 
 
-def write_ranges(df: DataFrame, path: str, partition: str, order: list[str], tasks: int | None = None) -> None:
+def write_ranges(df: DataFrame, path: str, partition: str, order: list[str], tasks: int | None = None,
+                 emptied: Iterable[int] = ()) -> None:
     """Replace the values of ``partition`` present in ``df``; others stay untouched.
 
     Ranges of ``partition`` and ``order`` are spread over the writers, so a large partition
     is written by several tasks. Each file is sorted, and the files of a partition follow each other.
+    Each value of ``emptied`` is replaced by a single row of nulls.
     """
     n = tasks or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    (df.repartitionByRange(n, partition, *order).sortWithinPartitions(partition, *order)
+    blank = df.sparkSession.createDataFrame([(value,) for value in emptied], f"{partition} int")
+    (df.unionByName(blank, allowMissingColumns=True)
+     .repartitionByRange(n, partition, *order).sortWithinPartitions(partition, *order)
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(partition).parquet(path))
 
 
-def save_feature_snapshots(df: DataFrame, path: str, tasks: int | None = None) -> None:
-    """Save dated feature rows partitioned by year of date_ref, in order of date and driver."""
+def save_feature_snapshots(df: DataFrame, path: str, tasks: int | None = None, emptied: Iterable[int] = ()) -> None:
+    """Save dated feature rows partitioned by year of date_ref, in order of date and driver; ``emptied`` years have none."""
     write_ranges(df.withColumn("snapshot_year", F.year("date_ref")), path, "snapshot_year",
-                 ["date_ref", "driverid"], tasks)
+                 ["date_ref", "driverid"], tasks, emptied)
 
 
 def read_feature_snapshots(spark: SparkSession, path: str) -> DataFrame:
     schema = T.StructType(SNAPSHOT_SCHEMA.fields + [T.StructField("snapshot_year", T.IntegerType())])
-    return read_partitioned(spark, path, schema).select(*SNAPSHOT_SCHEMA.fieldNames())
+    return read_partitioned(spark, path, schema).filter("date_ref is not null").select(*SNAPSHOT_SCHEMA.fieldNames())

@@ -137,3 +137,46 @@ def test_incremental_store_equals_rebuild(spark, tmp_out):
     assert_same(out, duck(base), snapshots.DRIVER_FEATURES_ASOF_SQL)
     again = streams.update_feature_store(spark, base, store, last_year=2026)
     assert sorted(map(tuple, again.collect())) == sorted(map(tuple, out.collect()))
+
+
+def _files(folder):
+    return {os.path.join(root, name) for root, _, names in os.walk(folder) for name in names if name.endswith(".parquet")}
+
+
+def test_a_correction_leaves_earlier_years_alone(spark, tmp_out):
+    data, base, store = (os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01"),
+                         os.path.join(tmp_out, "base"), os.path.join(tmp_out, "store"))
+    results = spark.read.parquet(os.path.join(data, "session_results.parquet"))
+    results.write.parquet(f"{base}/session_results.parquet")
+    for name in ("race_sessions", "deliveries"):
+        spark.read.parquet(f"{data}/{name}.parquet").write.parquet(f"{base}/{name}.parquet")
+    streams.update_feature_store(spark, base, store, last_year=2026)
+    before = _files(f"{store}/silver")
+    last = RacingTables(spark, data).enriched_results.orderBy(F.desc("date")).first()
+    corrected = (results.filter(F.col("delivery_id") == last["delivery_id"])
+                 .withColumn("delivery_id", F.lit(10**9).cast("long")).withColumn("points", F.lit(3.5))
+                 .withColumn("landed_at", F.lit("2027-01-01").cast("timestamp")))
+    corrected.write.mode("append").parquet(f"{base}/session_results.parquet")
+    out = streams.update_feature_store(spark, base, store, last_year=2026)
+    rebuilt = snapshots.driver_features_asof(RacingTables(spark, base).enriched_results, 2001, 2026)
+    assert sorted(map(tuple, out.collect())) == sorted(map(tuple, rebuilt.collect()))
+    changed = {path for path in before ^ _files(f"{store}/silver")}
+    assert changed and all(f"snapshot_year={last['year']}" in path for path in changed)
+
+
+def test_years_that_become_empty_are_replaced(spark, tmp_out):
+    data, base, store = (os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001"), os.path.join(tmp_out, "base"),
+                         os.path.join(tmp_out, "store"))
+    for name in ("session_results", "deliveries", "race_sessions"):
+        table = spark.read.parquet(f"{data}/{name}.parquet")
+        if name == "race_sessions":
+            table = table.withColumn("session_ts", F.col("session_ts") - F.expr("interval 1500 days"))
+        table.write.parquet(f"{base}/{name}.parquet")
+    streams.update_feature_store(spark, base, store, last_year=2026)
+    (spark.read.parquet(f"{data}/race_sessions.parquet")
+     .withColumn("published_at", F.lit("2027-01-01").cast("timestamp")).write.mode("append")
+     .parquet(f"{base}/race_sessions.parquet"))
+    out = streams.update_feature_store(spark, base, store, last_year=2026)
+    rebuilt = snapshots.driver_features_asof(RacingTables(spark, base).enriched_results, 2001, 2026)
+    assert out.count() > 0
+    assert sorted(map(tuple, out.collect())) == sorted(map(tuple, rebuilt.collect()))
