@@ -2,8 +2,8 @@
 
 Documents are cut into full windows and a remainder. Remainders are counted by
 length in steps of a few tokens, every way to fill a window with up to three of
-them is listed, and non-negative least squares says how often to use each way so
-that the counts come out right. The rounded solution, topped up greedily, fixes
+them, or with any number of one length and one other, is listed, and non-negative least
+squares says how often to use each way so that the counts come out right. The rounded solution, topped up greedily, fixes
 the place of nearly every remainder; what is left over is laid end to end and
 cut at the window edges.
 
@@ -31,7 +31,7 @@ from pitwall.session import scratch_path
 
 _PIECES = ("doc_id long, start long, length long, doc_tokens long, ids binary, "
            "step int, part int, number long")
-_PLACES = "step int, lo long, hi long, first_sequence long, slot int"
+_PLACES = "step int, lo long, hi long, first_sequence long, slot int, each int"
 
 
 def _pieces(frames: Iterator[pd.DataFrame], tokenizer: str, end_id: int, window: int,
@@ -56,11 +56,16 @@ def _pieces(frames: Iterator[pd.DataFrame], tokenizer: str, end_id: int, window:
 
 
 def fillings(steps: int) -> np.ndarray:
-    """Every way to make ``steps`` from one, two or three positive step counts, largest first."""
-    ways = [(steps, 0, 0)] + [(a, steps - a, 0) for a in range((steps + 1) // 2, steps)]
-    ways += [(a, b, steps - a - b) for a in range(-(-steps // 3), steps - 1)
-             for b in range(-(-(steps - a) // 2), min(a, steps - a - 1) + 1)]
-    return np.array(ways)
+    """Ways to make ``steps`` from positive step counts: how often each (1 to ``steps``) is used, a row for each way.
+
+    Up to three pieces in all, or any number of one length beside at most one of another.
+    """
+    ways = {(a, b, steps - a - b) for a in range(1, steps) for b in range(a, steps) if steps - a - b >= b}
+    ways |= {(a,) * n + (steps - n * a,) for a in range(1, steps + 1) for n in range(1, steps // a + 1)}
+    matrix = np.zeros((len(ways), steps + 1), np.int64)
+    for row, way in zip(matrix, sorted(ways)):
+        np.add.at(row, list(way), 1)
+    return np.unique(matrix[:, 1:], axis=0)
 
 
 def nonnegative_least_squares(a: np.ndarray, b: np.ndarray) -> np.ndarray:
@@ -91,31 +96,29 @@ def nonnegative_least_squares(a: np.ndarray, b: np.ndarray) -> np.ndarray:
 def plan_windows(counts: np.ndarray) -> tuple[pd.DataFrame, np.ndarray, int]:
     """Places for pieces, given how many there are of each length step (1 to the full window).
 
-    Returns ranges of piece numbers with the first window and slot they go to,
-    how many pieces of each step are placed, and the number of windows used.
+    Returns ranges of piece numbers with the first window and slot they go to and how many of them
+    each window takes, how many pieces of each step are placed, and the number of windows used.
     """
-    steps = len(counts)
-    ways = fillings(steps)
-    matrix = np.zeros((steps + 1, len(ways)))
-    np.add.at(matrix, (ways, np.arange(len(ways))[:, None]), 1)
-    matrix = matrix[1:]
-    wanted = np.floor(nonnegative_least_squares(matrix, counts.astype(float)) + 1e-6)
-    left, taken, used, places = counts.copy(), np.zeros(steps, np.int64), 0, []
+    ways = fillings(len(counts))
+    wanted = np.floor(nonnegative_least_squares(ways.T.astype(float), counts.astype(float)) + 1e-6)
+    left, taken, used, places = counts.copy(), np.zeros(len(counts), np.int64), 0, []
     order = np.argsort(-wanted, kind="stable")
     for limit in (wanted, np.full(len(ways), np.inf)):
         for way in order:
-            need = matrix[:, way]
-            rows = need > 0
-            times = int(min(limit[way], (left[rows] // need[rows]).min()))
+            need = ways[way]
+            held = np.flatnonzero(need)
+            times = int(min(limit[way], (left[held] // need[held]).min()))
             if times <= 0:
                 continue
-            for slot, step in enumerate(ways[way][ways[way] > 0]):
-                lo = taken[step - 1]
-                places.append((int(step), int(lo), int(lo) + times, used, slot))
-                taken[step - 1] += times
-            left -= (need * times).astype(np.int64)
+            slot = 0
+            for at in held:
+                each = int(need[at])
+                places.append((int(at) + 1, int(taken[at]), int(taken[at]) + times * each, used, slot, each))
+                slot += each
+            taken += need * times
+            left -= need * times
             used += times
-    return pd.DataFrame(places, columns=["step", "lo", "hi", "first_sequence", "slot"]), taken, used
+    return pd.DataFrame(places, columns=["step", "lo", "hi", "first_sequence", "slot", "each"]), taken, used
 
 
 def pack_documents(docs: DataFrame, tokenizer: str, end_id: int, window: int = 2048,
@@ -152,8 +155,9 @@ def pack_documents(docs: DataFrame, tokenizer: str, end_id: int, window: int = 2
     placed = numbered.alias("p").join(table.alias("t"), (F.col("p.step") == F.col("t.step"))
                                       & (F.col("number") >= F.col("lo")) & (F.col("number") < F.col("hi")))
     ahead = F.sum("length").over(Window.partitionBy("sequence_id").orderBy("slot")) - F.col("length")
-    placed = placed.select(*columns, "slot", (F.col("first_sequence") + F.col("number") - F.col("lo"))
-                           .alias("sequence_id")).withColumn("offset", ahead).drop("slot")
+    nth = F.col("number") - F.col("lo")
+    placed = placed.select(*columns, (F.col("slot") + nth % F.col("each")).alias("slot"),
+                           (F.col("first_sequence") + F.floor(nth / F.col("each"))).alias("sequence_id")).withColumn("offset", ahead).drop("slot")
 
     limits = F.array(*[F.lit(int(n)) for n in taken])
     rest = numbered.filter(F.col("number") >= F.element_at(limits, F.col("step")))

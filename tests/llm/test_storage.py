@@ -121,10 +121,18 @@ def test_packed_windows_hold_every_token_once(table, corpus, folder, window, uni
 
 def test_plan_recovers_a_histogram_made_of_full_windows():
     ways = packing.fillings(128)
-    assert (ways.sum(1) == 128).all() and len(np.unique(ways, axis=0)) == len(ways)
+    assert (ways @ np.arange(1, 129) == 128).all() and len(np.unique(ways, axis=0)) == len(ways)
     draw = np.random.default_rng(2)
-    counts = np.bincount(np.repeat(ways, draw.integers(0, 50, len(ways)), axis=0).ravel(), minlength=129)[1:]
+    counts = draw.integers(0, 50, len(ways)) @ ways
     places, taken, used = packing.plan_windows(counts)
     assert (taken <= counts).all() and taken.sum() > 0.97 * counts.sum()
     assert (places.hi - places.lo).sum() == taken.sum()
     assert used * 128 == (taken * np.arange(1, 129)).sum()
+
+
+def test_plan_places_short_documents():
+    counts = np.zeros(128, np.int64)
+    counts[:40] = np.random.default_rng(3).integers(1000, 3000, 40)
+    places, taken, used = packing.plan_windows(counts)
+    assert taken.sum() > 0.99 * counts.sum()
+    assert used * 128 == (taken * np.arange(1, 129)).sum()
