@@ -17,7 +17,7 @@ import numpy as np
 _BREAK = re.compile(r"(?<=\S)(?=[ \n\t\r])")
 # Letters are never joined with a mark after them.
 _WORD_AND_MARK = re.compile(r"([ \n]?[A-Za-z]+)([.,]\n?)")
-CACHED_STRETCHES = 400_000
+CACHED_STRETCHES = 800_000
 
 
 def _stretches(text: str) -> list[str]:
@@ -37,26 +37,26 @@ class Encoder:
         self._tokenizer = Tokenizer.from_file(path)
         self._end = np.uint32(end_id).tobytes()
         self._known: dict[str, bytes] = {}
+        self._older: dict[str, bytes] = {}
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of each text. Special tokens are not added, except for the closing id."""
-        known = self._known
+        known, older = self._known, self._older
         split = [_stretches(text) for text in texts]
         new = set().union(*split).difference(known)
-        words = {part: _WORD_AND_MARK.fullmatch(part) for part in new}
-        whole = list({piece for part, match in words.items() for piece in (match.groups() if match else (part,))}
-                     .difference(known))
-        found = {part: np.array(e.ids, np.uint32).tobytes() for part, e in zip(
-            whole, self._tokenizer.encode_batch_fast(whole, add_special_tokens=False))}
-        for part, match in words.items():
-            if match:
-                found[part] = b"".join(found[x] if x in found else known[x] for x in match.groups())
-        if len(known) < CACHED_STRETCHES:
-            known.update(found)
-            found = known
-        else:
-            found |= {part: known[part] for part in set().union(*split).difference(found)}
-        return [b"".join(map(found.__getitem__, parts)) + self._end for parts in split]
+        again = new.intersection(older)
+        known.update((part, older[part]) for part in again)
+        new -= again
+        words = {part: match.groups() for part in new if (match := _WORD_AND_MARK.fullmatch(part))}
+        whole = list(new.difference(words).union(*words.values()).difference(known))
+        known.update(zip(whole, [np.array(e.ids, np.uint32).tobytes() for e in
+                                 self._tokenizer.encode_batch_fast(whole, add_special_tokens=False)]))
+        known.update((part, known[word] + known[mark]) for part, (word, mark) in words.items())
+        encoded = [b"".join(map(known.__getitem__, parts)) + self._end for parts in split]
+        if len(known) > CACHED_STRETCHES // 2:
+            # what is not met again before the next half fills up is forgotten
+            self._known, self._older = {}, known
+        return encoded
 
 
 @lru_cache(maxsize=2)
