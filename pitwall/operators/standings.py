@@ -167,7 +167,7 @@ def championship_clinch(results: DataFrame, race_sessions: DataFrame) -> DataFra
     The champion is the driver placed first in the final standings (ties go to
     the smallest driverid). The points still available after round r are the
     sum, over the sessions of later rounds, of the most points any driver
-    scored in that session. A session scheduled after the newest one with results is
+    scored in that session. A session scheduled after the series' newest one with results is
     still to come and counts with the most points scored in any session of that kind in the series. The title is clinched after the first round r at
     which the champion's total exceeds every rival's total plus the points
     still available; ``clinch_round`` is NULL when it is decided only by
@@ -181,8 +181,8 @@ def championship_clinch(results: DataFrame, race_sessions: DataFrame) -> DataFra
     scored = (results.groupBy(*SESSION_KEY)
               .agg(F.max(F.coalesce(F.col("points"), F.lit(0.0))).alias("smax")))
     usual = scored.groupBy("series", "mode_code").agg(F.max("smax").alias("smax"))
-    newest = results.agg(F.max("date")).scalar()
-    to_come = (latest_schedule(race_sessions, ["session_ts"]).filter(F.col("session_ts") > newest)
+    newest = results.groupBy("series").agg(F.max("date").alias("newest"))
+    to_come = (latest_schedule(race_sessions, ["session_ts"]).join(newest, "series").filter("session_ts > newest")
                .join(usual, ["series", "mode_code"]).select(*SESSION_KEY, "smax")
                .join(scored.select(*SESSION_KEY), SESSION_KEY, "left_anti"))
     session_max = (scored.unionByName(to_come)

@@ -10,7 +10,7 @@ import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pitwall.operators import approx, battles, effects, graph, history, laps, models, standings
+from pitwall.operators import approx, battles, effects, graph, history, laps, models, standings, summaries
 from pitwall.operators import features as feat
 from pitwall.operators import snapshots as snap
 from pitwall.session import checkpoint_dir, scratch_path
@@ -191,6 +191,16 @@ def driver_style_clusters(spark: SparkSession, base_dir: str) -> DataFrame:
     return models.driver_style_clusters(feat.driver_features(_results(spark, base_dir)))
 
 
+def race_summaries(spark: SparkSession, base_dir: str) -> DataFrame:
+    """One row per race: winner, pole, fastest car, retirements, stops, passes and changes of the lead."""
+    return summaries.race_summaries(_results(spark, base_dir), _laps(spark, base_dir))
+
+
+def double_booked_drivers(spark: SparkSession, base_dir: str, hours: float = summaries.TRAVEL_HOURS) -> DataFrame:
+    """Driver ids recorded at two places within a day."""
+    return summaries.double_booked_drivers(_results(spark, base_dir), hours)
+
+
 def overtakes(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every pass in every session, and whether a pit stop was involved."""
     return battles.overtakes(_laps(spark, base_dir))

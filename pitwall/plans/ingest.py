@@ -38,9 +38,17 @@ def scan_laps(spark: SparkSession, base_dir: str) -> DataFrame:
     return RacingTables(spark, base_dir).session_laps
 
 
-def scan_results_tolerant(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Result rows of every readable delivery; unreadable files skipped, missing location empty."""
-    return src.scan_results_tolerant(spark, RacingTables(spark, base_dir).path("session_results"))
+def scan_results_tolerant(spark: SparkSession, base_dir: str, report_dir: str | None = None) -> DataFrame:
+    """Result rows of every readable delivery; unreadable files skipped, missing location empty.
+
+    The deliveries that gave no rows are written to the report ``unreadable`` under ``report_dir``.
+    """
+    t = RacingTables(spark, base_dir)
+    rows = src.scan_results_tolerant(spark, t.path("session_results"))
+    if path_exists(spark, t.path("deliveries")):
+        sinks.write_report(src.unreadable_deliveries(t.deliveries, rows, "results"),
+                           report_dir or scratch_path(spark, "scan_results"), "unreadable")
+    return rows
 
 
 def scan_laps_tolerant(spark: SparkSession, base_dir: str) -> DataFrame:

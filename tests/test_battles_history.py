@@ -7,12 +7,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from oracle import assert_same, duck
-from pitwall.operators import battles, drift, effects, history, snapshots
+from pitwall.operators import battles, drift, effects, history, snapshots, summaries
 from pitwall.plans import analytics, features
 
 JOBS = [
     (analytics.overtakes, battles.OVERTAKES_SQL),
     (analytics.undercuts, battles.UNDERCUTS_SQL),
+    (analytics.race_summaries, summaries.RACE_SUMMARIES_SQL),
+    (analytics.double_booked_drivers, summaries.DOUBLE_BOOKED_DRIVERS_SQL),
     (analytics.results_history, history.RESULTS_HISTORY_SQL),
     (analytics.published_objects, history.PUBLISHED_OBJECTS_SQL),
     (features.championship_feature_store, snapshots.CHAMPIONSHIP_FEATURES_SQL),

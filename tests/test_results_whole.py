@@ -50,6 +50,18 @@ def test_a_title_is_open_while_scheduled_rounds_can_change_it(spark):
     assert standings.championship_clinch(results, schedule(2)).first().clinch_round == 2
 
 
+def test_a_series_whose_results_arrive_late_stays_open(spark):
+    """The other series already has results from after the last round here."""
+    results = rows(spark, schemas.ENRICHED_RESULTS, [
+        result("a", 1, 25.0), result("b", 1, 10.0),
+        {**result("c", 1, 25.0), "series": "t", "date": DAY + datetime.timedelta(days=9)}])
+    schedule = rows(spark, schemas.RACE_SESSIONS, [
+        {"series": "s", "season": 2024, "roundnumber": r, "mode_code": "R", "published_at": DAY,
+         "session_ts": DAY + datetime.timedelta(days=r)} for r in (1, 2)])
+    found = {row.series: row.clinch_round for row in standings.championship_clinch(results, schedule).collect()}
+    assert found == {"s": None, "t": 1}
+
+
 def test_repeated_invalid_rows_are_quarantined_once_each(spark):
     nan = {"series": "s", "season": 2024, "roundnumber": 1, "mode_code": "R", "driverid": "a",
            "points": float("nan"), "delivery_id": 1}
