@@ -4,7 +4,8 @@
 session's catalog has one, else the Parquet dataset under
 ``<root>/<layer>/<name>``. ``save_table`` writes a frame to the layered
 location with partition-scoped overwrite, so saving rows of some partitions
-replaces exactly those.
+replaces exactly those. ``publish_bucketed`` puts a whole table into the catalog, dealt
+to buckets by key: tables with equal buckets join on that key without a shuffle.
 """
 
 from __future__ import annotations
@@ -37,3 +38,15 @@ def save_table(df: DataFrame, root: str, layer: str, name: str, partition_cols:
     path = table_path(root, layer, name)
     write_partitions(df, path, partition_cols, sort_cols)
     return path
+
+
+def publish_bucketed(df: DataFrame, root: str, layer: str, name: str, keys: list[str], buckets: int) -> DataFrame:
+    """Store ``df`` as the catalog table ``layer.name``, sorted into ``buckets`` by ``keys``; return it as stored.
+
+    Each bucket is one file, so choose as many as keep a file within a few hundred megabytes. The table is replaced as a whole.
+    """
+    spark = df.sparkSession
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{layer}`")
+    (df.repartition(buckets, *keys).write.mode("overwrite").bucketBy(buckets, *keys).sortBy(*keys)
+     .option("path", table_path(root, layer, name)).saveAsTable(f"{layer}.{name}"))
+    return spark.read.table(f"{layer}.{name}")

@@ -11,7 +11,7 @@ from oracle import assert_same, duck
 from pitwall import schemas
 from pitwall.operators import enrich, quality, sessions
 from pitwall.plans import ingest
-from pitwall.sources import sinks
+from pitwall.sources import catalog, sinks
 from pitwall.sources import tables as src
 
 
@@ -221,6 +221,20 @@ def test_layered_tables_round_trip(spark, sf_dir, tmp_out):
     assert loaded.count() == rows.count()
 
 
+def test_published_results_and_laps_join_without_a_shuffle(spark, sf_dir, tmp_out):
+    t = src.RacingTables(spark, sf_dir)
+    layer = f"bronze_{os.path.basename(tmp_out).replace('-', '_')}"
+    for name, rows in (("results", t.enriched_results), ("laps", t.enriched_laps)):
+        catalog.publish_bucketed(rows, tmp_out, layer, name, schemas.SESSION_KEY, 4)
+    results, laps = (catalog.load_table(spark, layer, name) for name in ("results", "laps"))
+    joined = results.select(*schemas.SESSION_KEY, "driverid", "drivernumber").hint("merge").join(
+        laps.select(*schemas.SESSION_KEY, "drivernumber", "lapnumber"), schemas.SESSION_KEY)
+    plan = joined._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "Exchange" not in plan
+    expected = t.enriched_results.join(t.enriched_laps.select(*schemas.SESSION_KEY, "lapnumber"), schemas.SESSION_KEY)
+    assert joined.count() == expected.count() > 0
+
+
 def test_key_names(spark):
     from pitwall.functions import keys
     row = spark.createDataFrame([("abc", "laps", 2024, 3, "R")],
