@@ -10,7 +10,8 @@ import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pitwall.operators import approx, battles, effects, graph, history, laps, models, standings, summaries
+from pitwall.operators import approx, battles, cycles, effects, graph, history, laps, models, pace, standings, summaries
+from pitwall.operators import title
 from pitwall.operators import features as feat
 from pitwall.operators import snapshots as snap
 from pitwall.session import checkpoint_dir, scratch_path
@@ -240,3 +241,19 @@ def published_objects(spark: SparkSession, base_dir: str, prefix: str = "bronze"
     """Which landed file each destination key holds after uploading all of them."""
     t = RacingTables(spark, base_dir)
     return history.published_objects(t.deliveries, t.session_results, t.session_laps, prefix)
+
+
+def ingest_cycle_metrics(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Files, bytes, rows and failure rate of every 120-hour load cycle, and what is stored after it."""
+    t = RacingTables(spark, base_dir)
+    return cycles.cycle_metrics(t.deliveries, t.session_results, t.session_laps)
+
+
+def true_race_pace(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each car's pace per race without fuel load, tyre wear and compound."""
+    return pace.true_race_pace(_laps(spark, base_dir))
+
+
+def title_odds(spark: SparkSession, base_dir: str, plays: int = title.PLAYS) -> DataFrame:
+    """After each round from the fifth on, every driver's chance of winning the title."""
+    return title.title_odds(standings_progression(spark, base_dir), RacingTables(spark, base_dir).race_sessions, plays)
