@@ -9,6 +9,8 @@
   values of the latest delivery holding it, however late it lands.
 * ``late_corrections``: every readable delivery that replaces an earlier one
   of its session, with its delay and the number of drivers it changed.
+* ``stopped_cars``: cars that start no further lap while their session goes on,
+  and when they resume; a late lap that fills the gap withdraws the alarm.
 
 Each runs a file stream with ``foreachBatch`` until it has caught up with
 what has landed; progress lives in the stream checkpoint and state in
@@ -177,7 +179,7 @@ _LAP_KEY = [*SESSION_KEY, "drivernumber", "lapnumber"]
 
 def _latest_lap_versions(laps: DataFrame) -> DataFrame:
     """Each lap once, with the values of the latest delivery holding it."""
-    others = [c for c in LAP_STATE.fieldNames() if c not in _LAP_KEY]
+    others = [c for c in laps.columns if c not in _LAP_KEY]
     return (laps.groupBy(*_LAP_KEY)
             .agg(F.max_by(F.struct(*others), _version()).alias("v"))
             .select(*_LAP_KEY, "v.*"))
@@ -287,6 +289,55 @@ def late_corrections(spark: SparkSession, stream: FileStream, history_path: str,
     return stored_sessions(spark, corrections_path, CORRECTION_STATE)
 
 
+# --------------------------------------------------------------------------- stopped cars
+
+START_STATE = T.StructType([LAP_STATE[name] for name in [*_LAP_KEY, "lapstartdate", "landed_at", "delivery_id"]])
+
+STOP_STATE = T.StructType([
+    *[LAP_STATE[name] for name in _LAP_KEY],
+    T.StructField("started_at", T.TimestampType()),
+    T.StructField("resumed_at", T.TimestampType()),
+])
+
+
+def stops(laps: DataFrame, minutes: int = 5) -> DataFrame:
+    """The laps on which a car stopped: no further start within ``minutes``, but one of any car after them.
+
+    ``resumed_at`` is the car's next start, null if there is none.
+    """
+    started = laps.filter(F.col("lapstartdate").isNotNull()).withColumn("at", F.unix_micros("lapstartdate"))
+    # in falling order the rows before a start are the later ones, so the running minimum is the next start
+    later = (Window.partitionBy(*SESSION_KEY, "drivernumber").orderBy(F.desc("at"))
+             .rangeBetween(Window.unboundedPreceding, -1))
+    limit = F.col("at") + minutes * 60_000_000
+    ends = started.groupBy(*SESSION_KEY).agg(F.max("at").alias("last_start"))
+    return (started.withColumn("next_start", F.min("at").over(later)).join(ends, SESSION_KEY)
+            .filter((F.col("last_start") > limit) & (F.col("next_start").isNull() | (F.col("next_start") > limit)))
+            .select(*_LAP_KEY, F.col("lapstartdate").alias("started_at"),
+                    F.timestamp_micros("next_start").alias("resumed_at")))
+
+
+def stopped_cars_batch(spark: SparkSession, batch: DataFrame, lap_path: str, stop_path: str, minutes: int = 5) -> None:
+    """Merge one batch of laps and replace the alarms of its sessions.
+
+    A session without alarms keeps one row without a car, so that its earlier alarms are overwritten.
+    """
+    merged = merge_sessions(spark, lap_path, START_STATE, batch.select(*START_STATE.fieldNames()),
+                            lambda stored, new: _latest_lap_versions(stored.unionByName(new)))
+    alarms = merged.select(*SESSION_KEY).distinct().join(stops(merged, minutes), SESSION_KEY, "left")
+    sinks.write_partitions(alarms.select(*STOP_STATE.fieldNames()), stop_path, SESSION_KEY)
+
+
+def stopped_cars(spark: SparkSession, stream: FileStream, lap_path: str, stop_path: str,
+                 checkpoint_path: str, minutes: int = 5) -> DataFrame:
+    """Maintain the alarms for stopped cars from landed laps; return them."""
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        stopped_cars_batch(spark, batch, lap_path, stop_path, minutes)
+
+    run_until_caught_up(stream, handle, checkpoint_path)
+    return stored_sessions(spark, stop_path, STOP_STATE).filter("started_at is not null")
+
+
 # DuckDB statements over the landed tables stating the final results of the
 # incremental jobs once every landed file has been processed.
 _RESULTS_NAN_FREE = """
@@ -358,3 +409,21 @@ SELECT p.series, p.season, p.roundnumber, p.mode_code, p.delivery_id, p.previous
        coalesce(c.changed, 0) AS changed_drivers
 FROM pairs p LEFT JOIN cmp c ON c.delivery_id = p.delivery_id
 """
+
+STREAM_STOPPED_CARS_SQL = """
+WITH l AS (
+  SELECT * FROM session_laps
+  QUALIFY row_number() OVER (PARTITION BY series, season, roundnumber, mode_code, drivernumber,
+                                          lapnumber ORDER BY landed_at DESC, delivery_id DESC) = 1
+), ends AS (
+  SELECT series, season, roundnumber, mode_code, max(lapstartdate) AS last_start FROM l GROUP BY ALL
+)
+SELECT a.series, a.season, a.roundnumber, a.mode_code, a.drivernumber, a.lapnumber, a.lapstartdate AS started_at,
+       min(b.lapstartdate) AS resumed_at
+FROM l a JOIN ends e ON a.series = e.series AND a.season = e.season AND a.roundnumber = e.roundnumber
+ AND a.mode_code = e.mode_code AND e.last_start > a.lapstartdate + INTERVAL 5 MINUTE
+LEFT JOIN l b ON a.series = b.series AND a.season = b.season AND a.roundnumber = b.roundnumber
+ AND a.mode_code = b.mode_code AND a.drivernumber = b.drivernumber AND b.lapstartdate > a.lapstartdate
+GROUP BY ALL
+HAVING min(b.lapstartdate) IS NULL OR min(b.lapstartdate) > a.lapstartdate + INTERVAL 5 MINUTE
+"""

@@ -92,6 +92,35 @@ def test_late_corrections_after_restart(spark, landed, tmp_out):
     assert_same(out, duck(base), jobs.STREAM_LATE_CORRECTIONS_SQL)
 
 
+def test_stopped_cars_after_restart(spark, landed, tmp_out):
+    base, root = landed
+    landing = os.path.join(tmp_out, "landing")
+    paths = [os.path.join(tmp_out, p) for p in ("laps", "alarms", "ckpt")]
+    for upto in (1, 4):
+        _stage(os.path.join(root, "laps"), landing, upto)
+        out = jobs.stopped_cars(spark, lap_stream(spark, landing + "/*", max_files=1), *paths)
+    assert assert_same(out, duck(base), jobs.STREAM_STOPPED_CARS_SQL) > 0
+
+
+def test_a_late_lap_withdraws_the_alarm(spark, tmp_out):
+    """Made-up session: car 7 seems to stop on lap 2, until its laps 3 and 4 arrive."""
+    def batch(*laps):
+        return spark.createDataFrame(
+            [("x", 2020, 1, "R", car, lap, f"2020-01-01 12:{minute:02d}:00", 1, 1) for car, lap, minute in laps],
+            "series string, season int, roundnumber int, mode_code string, drivernumber string, lapnumber int,"
+            " at string, landed int, delivery_id long").selectExpr(
+            "*", "cast(at as timestamp) as lapstartdate", "timestamp_seconds(landed) as landed_at")
+
+    paths = [os.path.join(tmp_out, p) for p in ("laps", "alarms")]
+    first = batch(("7", 1, 0), ("7", 2, 2), ("8", 1, 0), ("8", 2, 4), ("8", 3, 8), ("7", 5, 12))
+    expected = [[("7", 2, 2, 12)], [("7", 2, 2, 12)], []]
+    for rows, alarms in zip((first, first, batch(("7", 3, 7), ("7", 4, 10))), expected):
+        jobs.stopped_cars_batch(spark, rows, *paths)
+        stored = stored_sessions(spark, paths[1], jobs.STOP_STATE).filter("started_at is not null")
+        assert [tuple(row) for row in stored.selectExpr(
+            "drivernumber", "lapnumber", "minute(started_at)", "minute(resumed_at)").collect()] == alarms
+
+
 def test_replayed_split_and_early_deliveries_equal_the_batch_result(spark, tmp_out):
     base = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
     t = RacingTables(spark, base)
@@ -125,6 +154,7 @@ def test_a_reschedule_reaches_published_results(spark, tmp_out):
     ("stream_driver_points", jobs.STREAM_DRIVER_POINTS_SQL),
     ("stream_lap_pace_windows", jobs.STREAM_LAP_PACE_WINDOWS_SQL),
     ("stream_late_corrections", jobs.STREAM_LATE_CORRECTIONS_SQL),
+    ("stream_stopped_cars", jobs.STREAM_STOPPED_CARS_SQL),
 ])
 def test_stream_jobs_over_landed_tables(spark, sf_dir, job, sql):
     assert_same(getattr(streams, job)(spark, sf_dir), duck(sf_dir), sql)
