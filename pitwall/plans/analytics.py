@@ -10,8 +10,8 @@ import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pitwall.operators import approx, battles, cycles, effects, graph, history, laps, models, pace, standings, summaries
-from pitwall.operators import title
+from pitwall.operators import approx, battles, cycles, effects, graph, history, laps, live, models, pace, standings
+from pitwall.operators import summaries, title
 from pitwall.operators import features as feat
 from pitwall.operators import snapshots as snap
 from pitwall.session import checkpoint_dir, scratch_path
@@ -257,3 +257,10 @@ def true_race_pace(spark: SparkSession, base_dir: str) -> DataFrame:
 def title_odds(spark: SparkSession, base_dir: str, plays: int = title.PLAYS) -> DataFrame:
     """After each round from the fifth on, every driver's chance of winning the title."""
     return title.title_odds(standings_progression(spark, base_dir), RacingTables(spark, base_dir).race_sessions, plays)
+
+
+def live_podium_chances(spark: SparkSession, base_dir: str, model_path: str | None = None) -> DataFrame:
+    """Each car's podium chance after every lap of the latest races; the model is saved with its test AUC."""
+    checkpoint_dir(spark)
+    model_path = model_path or scratch_path(spark, "live_podium_model")
+    return live.live_podium_model(_laps(spark, base_dir), _results(spark, base_dir), model_path).scores
