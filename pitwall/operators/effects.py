@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import pandas as pd
-from pyspark.ml import Pipeline
 from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import LinearRegression
@@ -11,6 +10,7 @@ from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from pitwall.functions.fits import fit
 from pitwall.schemas import SESSION_KEY
 
 CAR = ["series", "season", "teamid"]
@@ -45,13 +45,13 @@ def driver_car_effects(results: DataFrame) -> DataFrame:
         return pairs.select("driverid", *CAR, "races", "mean_result", F.lit(0.0).alias("driver_effect"),
                             F.lit(0.0).alias("car_effect"))
     # the regression minimises the mean squared error and divides the penalty by the label's deviation
-    fitted = Pipeline(stages=[
+    fitted = fit([
         StringIndexer(inputCols=["driverid", "car"], outputCols=["driver_index", "car_index"]),
         OneHotEncoder(inputCols=["driver_index", "car_index"], outputCols=["drivers", "cars"], dropLast=False),
         VectorAssembler(inputCols=["drivers", "cars"], outputCol="entry"),
         LinearRegression(featuresCol="entry", labelCol="mean_result", weightCol="races", fitIntercept=False,
                          standardization=False, regParam=float(spread[0]) / total, solver="l-bfgs", tol=1e-15, maxIter=10_000),
-    ]).fit(pairs)
+    ], pairs)
     drivers, cars = fitted.stages[0].labelsArray
     effects = fitted.stages[-1].coefficients.toArray()
     spark = results.sparkSession

@@ -7,7 +7,6 @@ lap, the entry list, and earlier days.
 
 from __future__ import annotations
 
-from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import StandardScaler, VectorAssembler
@@ -15,6 +14,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from pitwall.functions.fits import fit
 from pitwall.operators.laps import CAR, LAP, laps_once
 from pitwall.operators.models import PodiumModel, rate, save_with_auc, split_by_race_day
 from pitwall.operators.snapshots import training_set_asof
@@ -97,11 +97,11 @@ def live_podium_model(laps: DataFrame, results: DataFrame, model_path: str | Non
         return PodiumModel(None, test.select(*LAP[:4], "lapnumber", "drivernumber", even.alias("p_podium")), 0.5)
     lengths = _race_length(train).checkpoint()
     rows, columns = _inputs(train, lengths)
-    fitted = Pipeline(stages=[
+    fitted = fit([
         VectorAssembler(inputCols=columns, outputCol="raw"),
         StandardScaler(inputCol="raw", outputCol="features", withMean=True, withStd=True),
-        LogisticRegression(featuresCol="features", labelCol="label", regParam=0.001),
-    ]).fit(rows)
+        LogisticRegression(featuresCol="features", labelCol="label", regParam=0.001, maxIter=500),
+    ], rows)
     scored = fitted.transform(_inputs(test, lengths)[0]).select(
         *SESSION_KEY, "lapnumber", "drivernumber", "label",
         F.round(vector_to_array("probability")[1], 6).alias("p_podium")).checkpoint()

@@ -226,7 +226,7 @@ def collect_laps_report(spark: SparkSession, base_dir: str, laps_path: str | Non
     saved = (grid.join(written, SESSION_KEY, "left")
              .select(*SESSION_KEY, "request_order",
                      F.coalesce(F.col("rows"), F.lit(0)).cast("long").alias("rows"),
-                     F.coalesce(F.col("saved"), F.lit(False)).alias("saved")))
+                     F.col("rows").isNotNull().alias("saved")))
     return LapCollection(sinks.read_session_laps(spark, laps_path),
                          sinks.write_report(saved, laps_path, "collected"))
 
@@ -321,11 +321,9 @@ def refresh_season(spark: SparkSession, base_dir: str, bronze_path: str,
     t = RacingTables(spark, base_dir)
     year = datetime.date.today().year if season is None else season
     rows = _collected(enrich_results, t.session_results, t.race_sessions, [year], None, sessions.DEFAULT_MODES)
-    sinks.write_session_results(rows, bronze_path)
+    counts = sinks.write_counted(rows, bronze_path, schemas.ENRICHED_RESULTS).withColumnRenamed("rows", "row_count")
     grid = sessions.session_grid(t.race_sessions, [year], None, sessions.DEFAULT_MODES)
     bronze = sinks.read_session_results(spark, bronze_path)
-    counts = (sinks.stored_rows(bronze.filter(F.col("season") == year)).withColumnRenamed("rows", "row_count")
-              .join(rows.select(*SESSION_KEY).distinct(), SESSION_KEY, "left_semi"))
     audit = sessions.ingest_audit(grid, counts, sessions.DEFAULT_MODES)
     return Refresh(bronze, sinks.write_report(audit, bronze_path, "refreshed"), year)
 

@@ -15,13 +15,15 @@ from __future__ import annotations
 import datetime
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from pitwall import schemas
 from pitwall.operators.features import FEATURES, MEAN, SUM
 from pitwall.schemas import SESSION_KEY
+from pitwall.session import checkpoint_dir
+from pitwall.sources.tables import path_exists
 
 FEATURE_FIELDS = [T.StructField(f.name, T.DoubleType() if f.kind in (SUM, MEAN) else T.LongType())
                   for f in FEATURES]
@@ -35,7 +37,8 @@ CHAMPIONSHIP_SCHEMA = T.StructType(
 
 
 def write_partitions(df: DataFrame, path: str, partition_cols: list[str],
-                     sort_cols: list[str] | None = None, tasks: int | None = None) -> None:
+                     sort_cols: list[str] | None = None, tasks: int | None = None,
+                     sent: Observation | None = None) -> None:
     """Replace the partitions present in ``df`` under ``path``; others stay untouched.
 
     Rows are hash-clustered by the partition columns into ``tasks`` writers
@@ -47,6 +50,8 @@ def write_partitions(df: DataFrame, path: str, partition_cols: list[str],
     out = df.repartition(n, *partition_cols)
     if sort_cols:
         out = out.sortWithinPartitions(*partition_cols, *sort_cols)
+    if sent:
+        out = out.observe(sent, F.count(F.lit(1)).alias("rows"))
     (out.write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic")
      .partitionBy(*partition_cols)
@@ -67,21 +72,33 @@ def read_session_results(spark: SparkSession, path: str) -> DataFrame:
     return read_partitioned(spark, path, schemas.ENRICHED_RESULTS)
 
 
+def write_counted(df: DataFrame, path: str, schema: T.StructType) -> DataFrame:
+    """Store rows partitioned by session key; return the rows that each written session now holds.
+
+    The input is computed once. What was written is told by the files that are new, whose rows are
+    counted from their footers; Spark counts the rows on their way there, and a difference is an error.
+    """
+    spark = df.sparkSession
+    checkpoint_dir(spark)
+    file = F.col("_metadata.file_path").alias("file")
+    earlier = (spark.read.schema(schema).parquet(path).select(file).distinct() if path_exists(spark, path)
+               else spark.createDataFrame([], "file string")).checkpoint()
+    sent = Observation()
+    write_partitions(df, path, SESSION_KEY, sent=sent)
+    stored = (spark.read.schema(schema).parquet(path).groupBy(*SESSION_KEY, file).agg(F.count(F.lit(1)).alias("rows"))
+              .join(earlier, "file", "left_anti").groupBy(*SESSION_KEY).agg(F.sum("rows").alias("rows")).checkpoint())
+    arrived = stored.agg(F.coalesce(F.sum("rows"), F.lit(0))).first()[0]
+    if arrived != sent.get["rows"]:
+        raise RuntimeError(f"{path} holds {arrived} of {sent.get['rows']} rows written")
+    return stored
+
+
 def write_session_laps(df: DataFrame, path: str) -> DataFrame:
     """Store enriched lap rows partitioned by session key; return how many rows each session now holds.
 
     The counts are taken from the stored table and kept beside it as the report ``written``.
     """
-    write_partitions(df, path, SESSION_KEY)
-    written = df.select(*SESSION_KEY).distinct().join(stored_rows(read_session_laps(df.sparkSession, path)),
-                                                      SESSION_KEY, "left")
-    return write_report(written.select(*SESSION_KEY, F.coalesce("rows", F.lit(0)).alias("rows"),
-                                       F.col("rows").isNotNull().alias("saved")), path, "written")
-
-
-def stored_rows(table: DataFrame) -> DataFrame:
-    """Rows per session."""
-    return table.groupBy(*SESSION_KEY).agg(F.count(F.lit(1)).alias("rows"))
+    return write_report(write_counted(df, path, schemas.ENRICHED_LAPS), path, "written")
 
 
 def _report_path(table_path: str, name: str) -> str:

@@ -1,13 +1,17 @@
 """Standings, lap analytics, approximations, graphs and models."""
 
 import math
+import warnings
 from collections import defaultdict
 
 import numpy as np
 import pytest
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import functions as F
 
 from oracle import assert_same, duck
+from pitwall.functions.fits import fit
 from pitwall.operators import approx, laps, standings
 from pitwall.operators.enrich import ENRICHED_LAPS_SQL
 from pitwall.plans import analytics
@@ -221,3 +225,14 @@ def test_strength_ratings_match_minorise_maximise(spark):
     assert set(got) == set(drivers)
     for d in drivers:
         assert abs(got[d].strength - g[idx[d]]) <= 1e-5 * g[idx[d]]
+
+
+def test_a_fit_that_runs_out_of_steps_warns(spark):
+    rows = spark.range(40).select(F.array(F.col("id").cast("double"), F.rand(3)).alias("x"),
+                                  (F.col("id") % 3 == 0).cast("double").alias("label"))
+    rows = rows.withColumn("features", array_to_vector("x"))
+    with pytest.warns(RuntimeWarning, match="limit of 1 steps"):
+        fit([LogisticRegression(maxIter=1)], rows)
+    with warnings.catch_warnings():
+        warnings.simplefilter("error", RuntimeWarning)
+        fit([LogisticRegression(maxIter=200)], rows)

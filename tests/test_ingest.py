@@ -267,3 +267,21 @@ def test_a_refresh_reads_one_season_only(spark, sf_dir, tmp_out):
     rows = ingest._chosen(t.session_results, [2022], None, ["R"])
     plan = rows._jdf.queryExecution().executedPlan().toString()
     assert "EqualTo(season,2022)" in plan or "In(season, [2022])" in plan
+
+
+def test_a_counted_write_computes_its_input_once(spark, tmp_out):
+    base, path = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001"), os.path.join(tmp_out, "laps")
+    laps, seen = src.RacingTables(spark, base).enriched_laps, spark.sparkContext.accumulator(0)
+
+    def count(frames):
+        for frame in frames:
+            seen.add(len(frame))
+            yield frame
+
+    sinks.write_session_laps(laps, path)
+    first_rounds = laps.filter("roundnumber = 1")
+    written = sinks.write_session_laps(first_rounds.mapInPandas(count, first_rounds.schema), path)
+    rows = {tuple(row) for row in first_rounds.groupBy(*schemas.SESSION_KEY).count().collect()}
+    assert {tuple(row) for row in written.collect()} == rows
+    assert seen.value == first_rounds.count() > 0
+    assert sinks.read_session_laps(spark, path).count() == laps.count()
