@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from oracle import assert_same, duck
@@ -236,3 +237,12 @@ def test_a_fit_that_runs_out_of_steps_warns(spark):
     with warnings.catch_warnings():
         warnings.simplefilter("error", RuntimeWarning)
         fit([LogisticRegression(maxIter=200)], rows)
+
+
+def test_a_model_scores_rows_after_a_metric_was_observed(spark):
+    seen = Observation()
+    spark.range(10).observe(seen, F.count(F.lit(1)).alias("rows")).collect()
+    assert seen.get["rows"] == 10
+    rows = spark.range(40).select(array_to_vector(F.array(F.col("id").cast("double"))).alias("features"),
+                                  (F.col("id") % 7 > 3).cast("double").alias("label"))
+    assert len(fit([LogisticRegression()], rows).transform(rows).select("probability").collect()) == 40
