@@ -6,7 +6,7 @@ import os
 from pyspark.sql import functions as F
 
 from pitwall.operators import live
-from pitwall.plans import analytics, features
+from pitwall.plans import analytics, features, ingest
 
 RACE = ["series", "season", "roundnumber", "mode_code"]
 LAP = [*RACE, "lapnumber", "drivernumber"]
@@ -41,3 +41,9 @@ def test_a_single_race_gives_even_chances(spark):
     first = found.scores.filter("lapnumber = 1").toPandas()["p_podium"]
     assert found.auc == 0.5 and len(first) > 3 and (abs(first - 3 / len(first)) < 1e-6).all()
     assert live.live_podium_model(laps.limit(0), results.limit(0)).scores.count() == 0
+
+
+def test_chances_after_a_counted_write(spark):
+    base = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    ingest.write_session_laps(spark, base)
+    assert analytics.live_podium_chances(spark, base).filter("p_podium between 0 and 1").count() > 0
