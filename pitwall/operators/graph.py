@@ -9,9 +9,8 @@ race ordered by position, so each iteration is one join of the current ranks
 onto race entries, one window per race and one aggregate per driver.
 
 The rank and strength jobs are iterative over a small state (one row per
-driver). Each step's state is cut from its lineage with ``checkpoint()`` into
-the shared checkpoint folder, so plans stay short and a lost executor
-recomputes at most one step.
+driver). Each step's state is stored in the shared checkpoint folder and read
+back, so plans stay short and a lost executor recomputes at most one step.
 """
 
 from __future__ import annotations
@@ -23,7 +22,7 @@ from pyspark.sql import functions as F
 
 from pitwall.functions.components import connected_components
 from pitwall.schemas import SESSION_KEY
-from pitwall.session import checkpoint_dir
+from pitwall.session import checkpoint_dir, scratch_path
 
 
 def _memberships(results: DataFrame) -> DataFrame:
@@ -66,17 +65,28 @@ class _Progress:
         return False
 
 
+def _stored(state: DataFrame) -> DataFrame:
+    """The state of one step, written to the shared folder and read back.
+
+    Spark then knows its size from the files. A checkpoint keeps the estimate of the plan behind it; joins
+    multiply those, so over many steps the estimate becomes a number that fills the memory of the driver.
+    """
+    path = scratch_path(state.sparkSession, "step")
+    state.write.parquet(path)
+    return state.sparkSession.read.schema(state.schema).parquet(path)
+
+
 def _iterate(state: DataFrame, step, value: str, previous: str, tolerance: float) -> DataFrame:
     """Apply ``step`` until the largest relative change of ``value`` is below ``tolerance``.
 
     Each step reads its input state more than once, so every new state (one
-    row per driver) is checkpointed: that cuts its lineage, which would
+    row per driver) is stored: that cuts its lineage, which would
     otherwise grow with every step, and the convergence check then reads
     the stored state.
     """
     progress = _Progress(tolerance)
     while True:
-        state = step(state).checkpoint()
+        state = _stored(step(state))
         if progress.done(state.agg(F.max(F.abs(F.col(value) - F.col(previous)) / F.col(value))).first()[0]):
             return state
 
@@ -189,14 +199,14 @@ def driver_strength_ratings(results: DataFrame, tolerance: float = 1e-7) -> Data
 
     progress, longest = _Progress(tolerance), 4.0
     while True:
-        once = step(strength).withColumnRenamed("g_prev", "g0").checkpoint()
+        once = _stored(step(strength).withColumnRenamed("g_prev", "g0"))
         if progress.done(once.agg(F.max(F.abs(F.col("g") - F.col("g0")) / F.col("g"))).first()[0]):
             strength = once
             break
-        twice = (step(once.select("driverid", "wins", "races", "g"))
-                 .join(once.select("driverid", "g0"), "driverid")
-                 .withColumn("r", F.log("g_prev") - F.log("g0"))
-                 .withColumn("v", F.log("g") - F.log("g_prev") - F.col("r")).checkpoint())
+        twice = _stored(step(once.select("driverid", "wins", "races", "g"))
+                        .join(once.select("driverid", "g0"), "driverid")
+                        .withColumn("r", F.log("g_prev") - F.log("g0"))
+                        .withColumn("v", F.log("g") - F.log("g_prev") - F.col("r")))
         first, turn = twice.agg(F.sum(F.col("r") ** 2), F.sum(F.col("v") ** 2)).first()
         reach = min(longest, max(1.0, math.sqrt(first / turn) if turn else 1.0))
         longest = 4 * longest if reach == longest else longest

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from oracle import assert_same, duck
 from pitwall.functions.fits import fit
-from pitwall.operators import approx, laps, standings
+from pitwall.operators import approx, graph, laps, standings
 from pitwall.operators.enrich import ENRICHED_LAPS_SQL
 from pitwall.plans import analytics
 
@@ -246,3 +246,13 @@ def test_a_model_scores_rows_after_a_metric_was_observed(spark):
     rows = spark.range(40).select(array_to_vector(F.array(F.col("id").cast("double"))).alias("features"),
                                   (F.col("id") % 7 > 3).cast("double").alias("label"))
     assert len(fit([LogisticRegression()], rows).transform(rows).select("probability").collect()) == 40
+
+
+def test_many_steps_of_joins_stay_small(spark):
+    def halve(state):
+        return state.select("id", "value").join(state.select("id", F.col("value").alias("last")), "id").select(
+            "id", F.col("last").alias("previous"), (F.col("value") / 2 + 1).alias("value"))
+
+    start = spark.range(5).select("id", F.lit(1e3).alias("value"))
+    settled = graph._iterate(start, halve, "value", "previous", 1e-9).select("value").collect()
+    assert len(settled) == 5 and all(abs(row.value - 2) < 1e-8 for row in settled)
