@@ -15,6 +15,7 @@ from pitwall.operators import drift
 from pitwall.operators import features as feat
 from pitwall.operators import snapshots as snap
 from pitwall.plans.ingest import publish_bronze
+from pitwall.schemas import ENRICHED_RESULTS
 from pitwall.session import scratch_path
 from pitwall.sources import sinks
 from pitwall.sources.catalog import load_table, table_path
@@ -93,7 +94,7 @@ def driver_features_from_bronze(spark: SparkSession, base_dir: str, root: str |
     """
     root = root or scratch_path(spark, "lake")
     publish_bronze(spark, base_dir, table_path(root, "bronze", "driver_results"))
-    published = load_table(spark, "bronze", "driver_results", root)
+    published = load_table(spark, "bronze", "driver_results", root, by_session=ENRICHED_RESULTS)
     return feat.driver_features(published).orderBy("driverid")
 
 
@@ -135,7 +136,7 @@ def championship_feature_store(spark: SparkSession, base_dir: str, root: str | N
     """Season-end features per series and across all series, from published results, as one silver table."""
     root = root or scratch_path(spark, "lake")
     publish_bronze(spark, base_dir, table_path(root, "bronze", "driver_results"))
-    rows = snap.championship_features(load_table(spark, "bronze", "driver_results", root), first_season)
+    rows = snap.championship_features(load_table(spark, "bronze", "driver_results", root, by_session=ENRICHED_RESULTS), first_season)
     path = table_path(root, "silver", "championship_features")
     sinks.write_ranges(rows, path, "season", ["series", "driverid"])
     return sinks.read_partitioned(spark, path, sinks.CHAMPIONSHIP_SCHEMA)

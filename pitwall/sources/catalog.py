@@ -11,8 +11,9 @@ to buckets by key: tables with equal buckets join on that key without a shuffle.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
 
-from pitwall.sources.sinks import write_partitions
+from pitwall.sources.sinks import read_sessions, write_partitions
 
 
 def table_path(root: str, layer: str, name: str) -> str:
@@ -20,10 +21,15 @@ def table_path(root: str, layer: str, name: str) -> str:
 
 
 def load_table(spark: SparkSession, layer: str, name: str, root: str | None = None,
-               view: str | None = None) -> DataFrame:
-    """The table ``layer.name``, also registered as a temporary view (default: its name)."""
+               view: str | None = None, by_session: T.StructType | None = None) -> DataFrame:
+    """The table ``layer.name``, also registered as a temporary view (default: its name).
+
+    ``by_session`` is the schema of a dataset that is partitioned by session key, which is then read as such.
+    """
     if spark.catalog.tableExists(f"{layer}.{name}"):
         df = spark.read.table(f"{layer}.{name}")
+    elif root is not None and by_session is not None:
+        df = read_sessions(spark, table_path(root, layer, name), by_session)
     elif root is not None:
         df = spark.read.parquet(table_path(root, layer, name))
     else:

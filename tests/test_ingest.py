@@ -285,3 +285,16 @@ def test_a_counted_write_computes_its_input_once(spark, tmp_out):
     assert {tuple(row) for row in written.collect()} == rows
     assert seen.value == first_rounds.count() > 0
     assert sinks.read_session_laps(spark, path).count() == laps.count()
+
+
+def test_any_series_name_survives_storage_by_session(spark, tmp_out):
+    """Made-up names that folders and URIs escape, or that look like numbers."""
+    from pitwall.sources import catalog
+    names = ["007", "a b", "a+b", "50%", "a%2Fb", "a/b:c", "é ü", "x=y"]
+    keys = spark.createDataFrame([(name, 2000 + i, i + 1, "R") for i, name in enumerate(names)],
+                                 "series string, season int, roundnumber int, mode_code string")
+    rows = schemas.empty_frame(spark, schemas.ENRICHED_RESULTS).unionByName(keys, allowMissingColumns=True)
+    sinks.write_session_results(rows, catalog.table_path(tmp_out, "bronze", "odd_names"))
+    stored = catalog.load_table(spark, "bronze", "odd_names", tmp_out, by_session=schemas.ENRICHED_RESULTS)
+    assert stored.schema == schemas.ENRICHED_RESULTS
+    assert sorted(map(tuple, stored.select(*schemas.SESSION_KEY).collect())) == sorted(map(tuple, keys.collect()))
