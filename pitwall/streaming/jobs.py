@@ -14,7 +14,7 @@
 
 Each runs a file stream with ``foreachBatch`` until it has caught up with
 what has landed; progress lives in the stream checkpoint and state in
-session-partitioned tables (:mod:`pitwall.streaming.state`), so a job can be
+tables by session (:mod:`pitwall.streaming.state`), so a job can be
 stopped and restarted at any point.
 """
 
@@ -32,10 +32,10 @@ from pitwall import schemas
 from pitwall.schemas import SESSION_KEY
 from pitwall.session import checkpoint_dir
 from pitwall.sources import sinks
-from pitwall.sources.bronze import BATCH, DELIVERED, PUBLISHED, follow_schedule, publish_rows
+from pitwall.sources.bronze import BATCH, DELIVERED, follow_schedule, publish_rows, published_rows
 from pitwall.sources.tables import path_exists
 from pitwall.streaming.sources import FileStream
-from pitwall.streaming.state import merge_sessions, run_until_caught_up, stored_sessions
+from pitwall.streaming.state import merge_sessions, replace_sessions, run_until_caught_up, stored_sessions
 
 
 def _version():
@@ -58,7 +58,7 @@ def _with_batch(stored: DataFrame, rows: DataFrame, batch_id: int) -> DataFrame:
 def _held_results(spark: SparkSession, bronze_path: str, waiting_path: str,
                   touched: DataFrame | None = None) -> DataFrame:
     """Result rows as delivered: published ones, and those of sessions that wait for the schedule."""
-    published = stored_sessions(spark, bronze_path, PUBLISHED, touched)
+    published = published_rows(spark, bronze_path, touched)
     waiting = stored_sessions(spark, waiting_path, DELIVERED, touched)
     return published.select(*DELIVERED.fieldNames()).unionByName(
         waiting.join(published.select(*SESSION_KEY).distinct(), SESSION_KEY, "left_anti")
@@ -78,13 +78,13 @@ def publish_batch(spark: SparkSession, batch: DataFrame, race_sessions: DataFram
     publish_rows(latest, race_sessions, bronze_path)
     unscheduled = latest.join(_scheduled(race_sessions), SESSION_KEY, "left_anti").select(*DELIVERED.fieldNames())
     if not unscheduled.isEmpty():
-        sinks.write_partitions(unscheduled, waiting_path, SESSION_KEY)
+        replace_sessions(unscheduled, waiting_path)
 
 
 def publish_waiting(spark: SparkSession, race_sessions: DataFrame, bronze_path: str, waiting_path: str) -> None:
     """Publish the sessions that have been scheduled since their results landed."""
     if path_exists(spark, waiting_path):
-        published = stored_sessions(spark, bronze_path, PUBLISHED).select(*SESSION_KEY).distinct()
+        published = published_rows(spark, bronze_path).select(*SESSION_KEY).distinct()
         rows = (stored_sessions(spark, waiting_path, DELIVERED).join(published, SESSION_KEY, "left_anti")
                 .select(*DELIVERED.fieldNames()).checkpoint())
         publish_rows(rows, race_sessions, bronze_path)
@@ -200,7 +200,7 @@ def lap_windows_batch(spark: SparkSession, batch: DataFrame, lap_state_path: str
     laps = batch.select(*LAP_STATE.fieldNames())
     merged = merge_sessions(spark, lap_state_path, LAP_STATE, laps,
                             lambda stored, new: _latest_lap_versions(stored.unionByName(new)))
-    sinks.write_partitions(lap_windows(merged), window_path, SESSION_KEY)
+    replace_sessions(lap_windows(merged), window_path)
 
 
 def lap_pace_windows(spark: SparkSession, stream: FileStream, race_sessions: DataFrame,
@@ -276,7 +276,7 @@ def corrections_batch(spark: SparkSession, batch: DataFrame, history_path: str,
                       corrections_path: str) -> None:
     merged = merge_sessions(spark, history_path, HISTORY_STATE, _one_per_driver(batch),
                             lambda stored, new: _one_per_driver(stored.unionByName(new)))
-    sinks.write_partitions(corrections(merged), corrections_path, SESSION_KEY)
+    replace_sessions(corrections(merged), corrections_path)
 
 
 def late_corrections(spark: SparkSession, stream: FileStream, history_path: str,
@@ -325,7 +325,7 @@ def stopped_cars_batch(spark: SparkSession, batch: DataFrame, lap_path: str, sto
     merged = merge_sessions(spark, lap_path, START_STATE, batch.select(*START_STATE.fieldNames()),
                             lambda stored, new: _latest_lap_versions(stored.unionByName(new)))
     alarms = merged.select(*SESSION_KEY).distinct().join(stops(merged, minutes), SESSION_KEY, "left")
-    sinks.write_partitions(alarms.select(*STOP_STATE.fieldNames()), stop_path, SESSION_KEY)
+    replace_sessions(alarms.select(*STOP_STATE.fieldNames()), stop_path)
 
 
 def stopped_cars(spark: SparkSession, stream: FileStream, lap_path: str, stop_path: str,

@@ -210,3 +210,18 @@ def test_years_that_become_empty_are_replaced(spark, tmp_out):
     rebuilt = snapshots.driver_features_asof(RacingTables(spark, base).enriched_results, 2001, 2026)
     assert out.count() > 0
     assert sorted(map(tuple, out.collect())) == sorted(map(tuple, rebuilt.collect()))
+
+
+def test_state_takes_no_folder_per_session(spark, tmp_out):
+    """Made-up results of 40 sessions, one of which is then delivered again."""
+    def batch(sessions, points, delivery):
+        return spark.range(sessions).selectExpr(
+            "'x' as series", "2020 as season", "cast(id as int) + 1 as roundnumber", "'R' as mode_code", "'d' as driverid",
+            f"cast({points} as double) as points", f"timestamp_seconds({delivery}) as landed_at", f"{delivery}L as delivery_id")
+
+    state = os.path.join(tmp_out, "points")
+    jobs.points_batch(spark, batch(40, 1, 1), state, 0)
+    jobs.points_batch(spark, batch(1, 5, 2), state, 1)
+    total = jobs.driver_points_totals(stored_sessions(spark, state, jobs.POINTS_STATE)).collect()
+    assert [tuple(row) for row in total] == [("d", 44.0, 40)]
+    assert not [name for name in os.listdir(state) if os.path.isdir(os.path.join(state, name))]
