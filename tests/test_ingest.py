@@ -298,3 +298,30 @@ def test_any_series_name_survives_storage_by_session(spark, tmp_out):
     stored = catalog.load_table(spark, "bronze", "odd_names", tmp_out, by_session=schemas.ENRICHED_RESULTS)
     assert stored.schema == schemas.ENRICHED_RESULTS
     assert sorted(map(tuple, stored.select(*schemas.SESSION_KEY).collect())) == sorted(map(tuple, keys.collect()))
+
+
+def test_validated_rows_take_a_folder_per_season(spark, tmp_out):
+    base = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    clean, quarantine = os.path.join(tmp_out, "clean"), os.path.join(tmp_out, "quarantine")
+    ingest.validate_results(spark, base, clean, quarantine)
+    stored = spark.read.parquet(clean)
+    seasons = stored.select("season").distinct().count()
+    assert len([name for name in os.listdir(clean) if "=" in name]) == seasons
+    assert not [name for season in os.listdir(clean) if "=" in season
+                for name in os.listdir(os.path.join(clean, season)) if "=" in name]
+
+    before = sorted(map(str, stored.collect()))
+    ingest.validate_results(spark, base, clean, quarantine)
+    assert sorted(map(str, spark.read.parquet(clean).collect())) == before
+
+
+def test_a_write_by_season_leaves_other_sessions(spark, tmp_out):
+    def rows(*sessions):
+        return spark.createDataFrame([("s", season, number, "R", value) for season, number, value in sessions],
+                                     "series string, season int, roundnumber int, mode_code string, value string")
+
+    path = os.path.join(tmp_out, "rows")
+    for written in (rows((2023, 1, "a"), (2024, 1, "b"), (2024, None, "c"), (2024, 2, "d"), (None, 1, "e")),
+                    rows((2024, 1, "B"), (2024, None, "C"), (None, 1, "E"))):
+        sinks.write_by_season(written, path)
+    assert sorted(r.value for r in spark.read.parquet(path).collect()) == ["B", "C", "E", "a", "d"]
