@@ -7,7 +7,7 @@ aggregate, so the wide tables are scanned once and never shuffled whole.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pitwall.operators.enrich import ENRICHED_LAPS_SQL, with_enriched
@@ -167,15 +167,16 @@ def session_completeness(race_sessions: DataFrame, deliveries: DataFrame, enrich
 
 def reconcile_laps_results(enriched_results: DataFrame, enriched_laps: DataFrame) -> DataFrame:
     """Cars whose classified laps differ from the distinct laps delivered for them."""
-    both = (enriched_results.select(*SESSION_KEY).distinct()
-            .join(enriched_laps.select(*SESSION_KEY).distinct(), SESSION_KEY))
-    res = (enriched_results.join(both, SESSION_KEY, "left_semi")
+    res = (enriched_results.groupBy(*SESSION_KEY, "drivernumber")
+           .agg(F.first("driverid").alias("driverid"), F.first("laps").alias("result_laps"), F.lit(True).alias("in_results")))
+    lap = (enriched_laps.select(*SESSION_KEY, "drivernumber", "lapnumber").distinct()
            .groupBy(*SESSION_KEY, "drivernumber")
-           .agg(F.first("driverid").alias("driverid"), F.first("laps").alias("result_laps")))
-    lap = (enriched_laps.join(both, SESSION_KEY, "left_semi")
-           .groupBy(*SESSION_KEY, "drivernumber")
-           .agg(F.count_distinct("lapnumber").alias("lap_rows"), F.max("lapnumber").alias("max_lap")))
+           .agg(F.count("lapnumber").alias("lap_rows"), F.max("lapnumber").alias("max_lap"), F.lit(True).alias("in_laps")))
+    # only sessions with both results and laps count; that is told from one row per car
+    session = Window.partitionBy(*SESSION_KEY)
     out = (res.join(lap, [*SESSION_KEY, "drivernumber"], "full_outer")
+           .withColumns({"has_results": F.max("in_results").over(session), "has_laps": F.max("in_laps").over(session)})
+           .filter("has_results and has_laps")
            .withColumn("lap_rows", F.coalesce(F.col("lap_rows"), F.lit(0)).cast("long")))
     disagree = F.col("result_laps").isNull() | (F.col("result_laps") != F.col("lap_rows"))
     return out.filter(disagree).select(*SESSION_KEY, "drivernumber", "driverid", "result_laps",

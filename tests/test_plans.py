@@ -60,3 +60,8 @@ def test_scan_prunes_columns(spark):
     df = analytics.track_status_laps(spark, base)
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert "deletedreason" not in plan and "headshoturl" not in plan
+
+
+def test_laps_and_results_are_reconciled_in_one_pass(spark):
+    plan = _plan(ingest.reconcile_laps_results(spark, os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")))
+    assert plan.count("FileScan parquet") == 2
