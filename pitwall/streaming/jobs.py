@@ -178,9 +178,12 @@ _LAP_KEY = [*SESSION_KEY, "drivernumber", "lapnumber"]
 
 
 def _latest_lap_versions(laps: DataFrame) -> DataFrame:
-    """Each lap once, with the values of the latest delivery holding it."""
+    """Each lap once, with the values of the latest delivery holding it.
+
+    Few laps are delivered twice, so rows are sorted once where their session is gathered, not also before that.
+    """
     others = [c for c in laps.columns if c not in _LAP_KEY]
-    return (laps.groupBy(*_LAP_KEY)
+    return (laps.repartition(*SESSION_KEY).groupBy(*_LAP_KEY)
             .agg(F.max_by(F.struct(*others), _version()).alias("v"))
             .select(*_LAP_KEY, "v.*"))
 

@@ -5,6 +5,7 @@ import os
 import pytest
 
 from pitwall.plans import analytics, features, ingest
+from pitwall.streaming import jobs
 
 PLANNED = {
     "features": ["enrich_results", "enrich_laps", "driver_features", "feature_snapshots",
@@ -65,3 +66,9 @@ def test_scan_prunes_columns(spark):
 def test_laps_and_results_are_reconciled_in_one_pass(spark):
     plan = _plan(ingest.reconcile_laps_results(spark, os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")))
     assert plan.count("FileScan parquet") == 2
+
+
+def test_landed_laps_are_sorted_once(spark):
+    laps = ingest.scan_laps(spark, os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001"))
+    plan = _plan(jobs._latest_lap_versions(laps.select(*jobs.LAP_STATE.fieldNames())))
+    assert plan.count("Sort [") == 1
