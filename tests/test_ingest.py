@@ -300,6 +300,30 @@ def test_any_series_name_survives_storage_by_session(spark, tmp_out):
     assert sorted(map(tuple, stored.select(*schemas.SESSION_KEY).collect())) == sorted(map(tuple, keys.collect()))
 
 
+def test_new_sessions_are_written_as_spark_lays_them_out(spark, tmp_out):
+    """Made-up names; the second write holds a stored session, a new one and one without a series."""
+    def rows(*sessions):
+        keys = spark.createDataFrame([(series, 2024, number, "R", driver) for series, number, driver in sessions],
+                                     "series string, season int, roundnumber int, mode_code string, driverid string")
+        return schemas.empty_frame(spark, schemas.ENRICHED_RESULTS).unionByName(keys, allowMissingColumns=True)
+
+    def folders(path):
+        return {os.path.relpath(folder, path) for folder, _, files in os.walk(path)
+                if any(name.endswith(".parquet") for name in files)}
+
+    first = rows(("a b+é", 1, "x"), ("a b+é", 1, "x"), ("5%/:=?[]{}^'*#\"\\", 2, "y"), ("c", 3, "z"))
+    path, plain = os.path.join(tmp_out, "sessions"), os.path.join(tmp_out, "plain")
+    sinks.write_session_results(first, path)
+    first.write.partitionBy(*schemas.SESSION_KEY).parquet(plain)
+    assert folders(path) == folders(plain)
+    # Spark's local writer leaves a checksum file, and starts a process, for each file
+    assert not [name for _, _, files in os.walk(path) for name in files if name.endswith(".crc")]
+    for _ in range(2):
+        sinks.write_session_results(rows(("c", 3, "new"), ("d", 1, "w"), (None, 1, "n")), path)
+        stored = sinks.read_session_results(spark, path)
+        assert sorted(r.driverid for r in stored.collect()) == ["n", "new", "w", "x", "x", "y"]
+
+
 def test_validated_rows_take_a_folder_per_season(spark, tmp_out):
     base = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
     clean, quarantine = os.path.join(tmp_out, "clean"), os.path.join(tmp_out, "quarantine")
