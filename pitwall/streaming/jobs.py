@@ -20,6 +20,8 @@ stopped and restarted at any point.
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -212,7 +214,7 @@ def lap_pace_windows(spark: SparkSession, stream: FileStream, race_sessions: Dat
     def handle(batch: DataFrame, batch_id: int) -> None:
         lap_windows_batch(spark, batch, lap_state_path, window_path)
 
-    run_until_caught_up(stream, handle, checkpoint_path)
+    run_until_caught_up(replace(stream, columns=LAP_STATE.fieldNames()), handle, checkpoint_path)
     return stored_sessions(spark, window_path, WINDOW_STATE, _scheduled(race_sessions))
 
 
@@ -288,7 +290,7 @@ def late_corrections(spark: SparkSession, stream: FileStream, history_path: str,
     def handle(batch: DataFrame, batch_id: int) -> None:
         corrections_batch(spark, batch, history_path, corrections_path)
 
-    run_until_caught_up(stream, handle, checkpoint_path)
+    run_until_caught_up(replace(stream, columns=HISTORY_STATE.fieldNames()), handle, checkpoint_path)
     return stored_sessions(spark, corrections_path, CORRECTION_STATE)
 
 
@@ -337,7 +339,7 @@ def stopped_cars(spark: SparkSession, stream: FileStream, lap_path: str, stop_pa
     def handle(batch: DataFrame, batch_id: int) -> None:
         stopped_cars_batch(spark, batch, lap_path, stop_path, minutes)
 
-    run_until_caught_up(stream, handle, checkpoint_path)
+    run_until_caught_up(replace(stream, columns=START_STATE.fieldNames()), handle, checkpoint_path)
     return stored_sessions(spark, stop_path, STOP_STATE).filter("started_at is not null")
 
 

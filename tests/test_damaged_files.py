@@ -109,3 +109,11 @@ def test_strict_scans_check_every_file(spark, landing, tmp_out):
                    os.path.join(strict, "no_points.parquet"))
     with pytest.raises(schemas.SchemaMismatch, match="no_points.*points"):
         src.scan_results(spark, strict)
+
+
+def test_columns_left_out_are_still_checked(spark, tmp_out):
+    for name, points in (("good", "1"), ("bad", "many")):
+        pq.write_table(pa.table({"driverid": ["a"], "points": [points]}), os.path.join(tmp_out, f"{name}.parquet"))
+    loaded = load_files(landed_files(spark, tmp_out), schemas.SESSION_RESULTS, ["driverid"])
+    assert loaded.rows.columns == ["driverid", "file"] and loaded.rows.count() == 1
+    assert loaded.files.filter("problem is not null and file like '%bad.parquet'").count() == 1
