@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from pitwall import schemas
 from pitwall.functions.joins import bounded_broadcast
-from pitwall.operators import graph, quality, standings
+from pitwall.operators import graph, quality, snapshots, standings
 from pitwall.operators.current import current_rows
 from pitwall.plans import analytics, features
 from pitwall.sources import sinks
@@ -102,3 +102,17 @@ def test_a_side_over_the_bound_gives_the_same_join(spark, sf_dir, monkeypatch):
     expected = current_rows(raw).count()
     monkeypatch.setattr("pitwall.operators.current.bounded_broadcast", lambda df: bounded_broadcast(df, 0))
     assert current_rows(raw).count() == expected > 0
+
+
+def test_reference_dates_stay_out_of_the_running_sums(spark):
+    """Rows before the first year count, and a date without a race repeats what was reached before."""
+    year = datetime.timedelta(days=366)
+    held = rows(spark, schemas.ENRICHED_RESULTS, [
+        result("a", 1, 1.0, date=DAY - 2 * year), result("a", 2, 2.0, date=DAY), result("b", 3, 4.0, date=DAY + year / 12),
+        result("a", 4, 8.0, date=DAY + year), result("a", 5, 16.0, date=DAY + 3 * year), result("c", 6, 32.0, date=None)])
+    found = snapshots.driver_features_asof(held, 2024, 2025)
+    days = [DAY.date(), (DAY + year / 12).date(), (DAY + year).date()]
+    assert sorted((r.date_ref, r.driverid, r.total_points) for r in found.collect()) == [
+        (days[0], "a", 3.0), (days[1], "a", 3.0), (days[1], "b", 4.0), (days[2], "a", 11.0), (days[2], "b", 4.0)]
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.index("Join") < plan.index("Window"), "dates are joined after the window"
